@@ -61,7 +61,7 @@ def sum_quantity(df: DataFrame, by: Sequence[str], quantity: str = "quantity") -
 
 def count_distinct_orders(df: DataFrame, by: Sequence[str], order_col: str = "order_id") -> DataFrame:
     """Exact distinct orders per group, via a (group, order) pre-aggregation."""
-    return df.groupBy(*by, order_col).agg().groupBy(*by).agg(F.count(F.lit(1)).alias("total_orders"))
+    return df.select(*by, order_col).distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("total_orders"))
 
 
 def sum_revenue(df: DataFrame, by: Sequence[str], quantity: str = "quantity",

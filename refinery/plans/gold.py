@@ -132,7 +132,7 @@ def sales_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
     )
     measures = sales_measures(by_order, ["category"])
     n_products = (
-        with_cat.groupBy("category", "product_id").agg()
+        with_cat.select("category", "product_id").distinct()
         .groupBy("category").agg(F.count(F.lit(1)).alias("n_products"))
     )
     return n_products.join(measures, "category", "inner").select(

@@ -28,10 +28,14 @@ from refinery.plans import cleaning as C
 
 
 def customer_survivor_order() -> list:
-    """Raw name, email, phone, city, country, signup date, age as a number, landed_at."""
+    """Raw name, email, phone, city, country, signup date, age as a number, landed_at.
+
+    The raw age text comes last: rows tied before it clean identically, and
+    it makes the choice among them repeatable.
+    """
     return [
         F.col("customer_name"), F.col("email"), F.col("phone"), F.col("city"), F.col("country"),
-        F.col("signup_date"), C.age_number("age"), F.col("landed_at"),
+        F.col("signup_date"), C.age_number("age"), F.col("landed_at"), F.col("age"),
     ]
 
 
@@ -48,9 +52,12 @@ def order_survivor_order() -> list:
 
 
 def order_item_survivor_order() -> list:
-    """Raw order id, product id, quantity as a number, unit price, landed_at."""
+    """Raw order id, product id, quantity as a number, unit price, landed_at, raw quantity text.
+
+    The raw quantity text only separates rows that tie on everything else.
+    """
     return [F.col("order_id"), F.col("product_id"), C.clean_quantity("quantity"),
-            F.col("unit_price"), F.col("landed_at")]
+            F.col("unit_price"), F.col("landed_at"), F.col("quantity")]
 
 
 def dedupe_customers(bronze: DataFrame) -> DataFrame:
