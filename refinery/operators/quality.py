@@ -90,7 +90,11 @@ def union_rejections(*frames: DataFrame) -> DataFrame:
     return out
 
 
+def stamp_value(as_of=None) -> Column:
+    """The processing time of a run: ``as_of`` when given, else the query's current time."""
+    return F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+
+
 def audit_stamp(df: DataFrame, name: str, as_of=None) -> DataFrame:
     """Append a processing-time column; ``as_of`` pins one time for a whole run."""
-    value = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
-    return df.withColumn(name, value)
+    return df.withColumn(name, stamp_value(as_of))

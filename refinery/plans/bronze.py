@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refinery.operators.quality import audit_stamp
+from refinery.operators.quality import stamp_value
 
 
 def bronze_table(landed: DataFrame, fields: list[str], as_of=None) -> DataFrame:
@@ -15,6 +15,8 @@ def bronze_table(landed: DataFrame, fields: list[str], as_of=None) -> DataFrame:
     the exact text layout; ``landed_at`` is carried and ``ingestion_timestamp``
     is one value for the whole run.
     """
-    rows = landed.select(*[F.col(f).cast("string").alias(f) for f in fields],
-                         F.col("landed_at").cast("timestamp").alias("landed_at"))
-    return audit_stamp(rows, "ingestion_timestamp", as_of)
+    types = dict(landed.dtypes)
+    text = [f if types.get(f) == "string" else F.col(f).cast("string").alias(f) for f in fields]
+    landed_at = "landed_at" if types.get("landed_at") == "timestamp" else \
+        F.col("landed_at").cast("timestamp").alias("landed_at")
+    return landed.select(*text, landed_at, stamp_value(as_of).alias("ingestion_timestamp"))

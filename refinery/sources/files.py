@@ -41,17 +41,20 @@ def read_landed(
 ) -> DataFrame:
     """Read one landed file (or folder of files) as all-text fields plus ``landed_at``.
 
-    Parquet and CSV landings are supported.  Only the named fields and
-    ``landed_at`` are selected, so a columnar scan reads nothing else.
+    For CSV landings the text has no ``landed_at`` field: it is the time the
+    file landed, taken from the file's metadata.  Tables that already carry a
+    ``landed_at`` column (such as Parquet landings) keep theirs, read as an
+    instant (UTC-adjusted timestamp).  Only the named fields are selected, so a
+    columnar scan reads nothing else.
     """
     from refinery.plans.schemas import text_schema
 
     if fmt == "csv":
-        df = csv_ingest(spark, path, schema=text_schema(fields))
-    else:
-        df = spark.read.format(fmt).load(path)
-    return df.select(*[F.col(f).cast("string").alias(f) for f in fields],
-                     F.col("landed_at").cast("timestamp").alias("landed_at"))
+        df = csv_ingest(spark, path, schema=text_schema(fields, with_landed_at=False))
+        return df.select(*fields, F.col("_metadata.file_modification_time").alias("landed_at"))
+    # The declared text schema spares a footer-reading job per table and reads
+    # every field as text whatever the writer's types were.
+    return spark.read.format(fmt).schema(text_schema(fields)).load(path).select(*fields, "landed_at")
 
 
 def landing_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
