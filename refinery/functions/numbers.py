@@ -23,20 +23,23 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_int(c: Column | str) -> Column:
-    """Read a 32-bit whole number; anything else (``3.7``, ``2.0``, ``abc``, overflow) is NULL."""
-    c = _col(c)
-    digits = F.regexp_extract(c, WHOLE_NUMBER, 1)
-    return F.when(c.rlike(WHOLE_NUMBER), digits.try_cast("int"))
+    """Read a 32-bit whole number; anything else (``3.7``, ``2.0``, ``abc``, overflow) is NULL.
+
+    Text that does not match gives an empty extract, which casts to NULL.
+    """
+    return F.regexp_extract(_col(c), WHOLE_NUMBER, 1).try_cast("int")
 
 
 def parse_double(c: Column | str) -> Column:
-    """Read a finite decimal number; junk, NaN and infinities (also from overflow) are NULL."""
-    c = _col(c)
-    number = F.regexp_extract(c, DECIMAL_NUMBER, 1).try_cast("double")
-    finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
-    value = F.when(c.rlike(DECIMAL_NUMBER) & finite, number)
-    # -0.0 and 0.0 are the same amount; keep one spelling of zero.
-    return F.when(value == 0, F.lit(0.0)).otherwise(value)
+    """Read a finite decimal number; junk, NaN and infinities (also from overflow) are NULL.
+
+    The pattern admits no letters but an exponent, so the only non-finite
+    results come from overflow, which the range test removes; adding 0.0 turns
+    -0.0 into 0.0, one spelling of zero.  The input is referenced once, which
+    keeps generated code small when rules are nested.
+    """
+    number = F.regexp_extract(_col(c), DECIMAL_NUMBER, 1).try_cast("double")
+    return F.when(F.abs(number) < F.lit(float("inf")), number + F.lit(0.0))
 
 
 def strip_chars(c: Column | str, pattern: str = r"[$\s]") -> Column:

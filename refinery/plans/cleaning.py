@@ -143,9 +143,12 @@ def category_keeps_row(category: Column | str) -> Column:
 
 
 def clean_product_price(c: Column | str) -> Column:
-    """Remove ``$`` and white space, treat ``n/a`` or nothing as missing, parse the rest."""
-    stripped = strip_chars(c, r"[$\s]")
-    return parse_double(null_if_token(stripped, "n/a", ""))
+    """Remove ``$`` and white space, then parse; ``n/a``, nothing and junk are missing.
+
+    ``n/a`` and the empty text never parse as numbers, so the parse alone
+    turns them into NULL.
+    """
+    return parse_double(strip_chars(c, r"[$\s]"))
 
 
 def price_keeps_row(price: Column | str) -> Column:
@@ -192,8 +195,8 @@ def clean_quantity(c: Column | str) -> Column:
 
 
 def clean_unit_price(c: Column | str) -> Column:
-    """Parse the charged price as is (``$`` is not removed); negatives become NULL."""
-    return null_negative(parse_double(null_if_token(c, "n/a", "")))
+    """Parse the charged price as is (``$`` is not removed); ``n/a``, junk and negatives are NULL."""
+    return null_negative(parse_double(c))
 
 
 def quantity_keeps_row(quantity: Column | str) -> Column:

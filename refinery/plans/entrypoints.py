@@ -66,6 +66,24 @@ def silver_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _model(spark, landing_dir).silver_quarantine
 
 
+def quarantine_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed orders whose customer is missing or not a silver customer (one log part)."""
+    m = _model(spark, landing_dir)
+    return silver.quarantine_orders(m.bronze_orders, m.silver_customers)
+
+
+def quarantine_items_by_order(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed lines naming an order that is not a silver order (one log part)."""
+    m = _model(spark, landing_dir)
+    return silver.quarantine_items_by_order(m.bronze_order_items, m.silver_orders)
+
+
+def quarantine_items_by_product(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed lines naming a product that is not a silver product (one log part)."""
+    m = _model(spark, landing_dir)
+    return silver.quarantine_items_by_product(m.bronze_order_items, m.silver_products)
+
+
 def gold_daily_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Orders, units and revenue per order date, oldest first."""
     return _model(spark, landing_dir).gold_daily_sales

@@ -243,6 +243,9 @@ SILVER_PRODUCTS_SQL = _with("SELECT * FROM sp")
 SILVER_ORDERS_SQL = _with("SELECT * FROM so")
 SILVER_ORDER_ITEMS_SQL = _with("SELECT * FROM si")
 SILVER_QUARANTINE_SQL = _with("SELECT * FROM sq")
+QUARANTINE_ORDERS_SQL = _with("SELECT * FROM sq WHERE rejection_reason = 'invalid_customer_id'")
+QUARANTINE_ITEMS_BY_ORDER_SQL = _with("SELECT * FROM sq WHERE rejection_reason = 'invalid_order_id'")
+QUARANTINE_ITEMS_BY_PRODUCT_SQL = _with("SELECT * FROM sq WHERE rejection_reason = 'invalid_product_id'")
 GOLD_DAILY_SALES_SQL = _with("SELECT * FROM gd")
 GOLD_PRODUCT_SALES_SQL = _with("SELECT * FROM gp")
 GOLD_CUSTOMER_SALES_SQL = _with("SELECT * FROM gc")
