@@ -36,3 +36,26 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def cluster_conf(input_bytes: int, partition_bytes: int = 512 * 1024 * 1024,
+                 broadcast_bytes: int = 64 * 1024 * 1024) -> dict[str, str]:
+    """Sizing for a cluster run over ``input_bytes`` of landed data.
+
+    The largest shuffle (the order-line dedup) moves about the whole input, so
+    the initial shuffle partition count is the input divided by
+    ``partition_bytes`` (a sort-based window spills safely at that size);
+    adaptive execution then coalesces the smaller shuffles.  Broadcasts stay
+    behind the runtime size check of ``broadcast_bytes``; larger parents are
+    sort-merge joined, with skewed partitions split.
+    """
+    partitions = max(200, min(200_000, -(-input_bytes // partition_bytes)))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
+    }
