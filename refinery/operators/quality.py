@@ -59,11 +59,27 @@ def find_orphans(
     """Child rows whose ``key`` is not in ``parent``.
 
     With ``include_null`` a NULL key counts as an orphan; without it rows with
-    a NULL key are skipped.
+    a NULL key are skipped.  NULL keys never match, so they bypass the join
+    instead of all hashing to one shuffle partition.
     """
-    if not include_null:
-        child = child.filter(F.col(key).isNotNull())
-    return child.join(key_projection(parent, key), key, "left_anti")
+    with_key = child.filter(F.col(key).isNotNull())
+    orphans = with_key.join(key_projection(parent, key), key, "left_anti")
+    if include_null:
+        orphans = orphans.unionByName(child.filter(F.col(key).isNull()))
+    return orphans
+
+
+def left_join_on_key(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """``df`` left-joined to ``other`` on ``key``, with NULL-key rows kept out of the shuffle.
+
+    Rows whose key is NULL can match nothing; they get NULL for ``other``'s
+    columns without being shuffled, so a NULL held by many rows never forms
+    one hot partition.
+    """
+    extra = [F.lit(None).cast(t).alias(c) for c, t in other.dtypes if c != key]
+    matched = df.filter(F.col(key).isNotNull()).join(other, key, "left")
+    unmatched = df.filter(F.col(key).isNull()).select(*df.columns, *extra)
+    return matched.unionByName(unmatched)
 
 
 def rejection_record(
