@@ -10,6 +10,8 @@ are observed while writing, so no table is scanned a second time to count it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +58,20 @@ class Namespace:
     def read(self, table: str) -> DataFrame:
         return table_scan(self.spark, self.catalog, self.schema, table)
 
+    def write_all(self, frames: dict[str, DataFrame]) -> dict[str, int]:
+        """Write independent tables as concurrent Spark jobs; rows written per table.
+
+        Tables of one layer that do not depend on each other are submitted
+        together, so small tables do not leave the cluster idle while they
+        run one after another.
+        """
+        if len(frames) == 1:
+            ((table, df),) = frames.items()
+            return {table: self.write(df, table)}
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            futures = {t: pool.submit(self.write, df, t) for t, df in frames.items()}
+            return {t: f.result() for t, f in futures.items()}
+
 
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """The per-table row counts of a run as a small DataFrame (one row per written table)."""
@@ -66,36 +82,35 @@ def ingest_bronze(ns: Namespace, landed: dict[str, DataFrame], as_of=None,
                   entities=None) -> dict[str, int]:
     """Write the bronze table of each landed entity, replacing it; rows written per table."""
     when = run_time(as_of)
-    counts = {}
-    for entity in entities or list(ENTITIES):
-        name = f"bronze_{entity}"
-        counts[name] = ns.write(bronze_table(landed[entity], ENTITIES[entity][1], when), name)
-    return counts
+    frames = {
+        f"bronze_{entity}": bronze_table(landed[entity], ENTITIES[entity][1], when)
+        for entity in entities or list(ENTITIES)
+    }
+    return ns.write_all(frames)
 
 
 def transform_silver(ns: Namespace, as_of=None) -> dict[str, int]:
     """Build and write the five silver tables from this namespace's bronze tables.
 
-    Order: customers and products, then orders (checked against the written
-    customers), then lines (checked against the written orders and products),
-    then the quarantine log against the same written parents.
+    Order: customers and products together, then orders (checked against the
+    written customers), then lines and the quarantine log together, both
+    checked against the same written parents.
     """
     when = run_time(as_of)
     counts = {}
     b_customers, b_products = ns.read("bronze_customers"), ns.read("bronze_products")
     b_orders, b_items = ns.read("bronze_orders"), ns.read("bronze_order_items")
-    counts["silver_customers"] = ns.write(silver.silver_customers(b_customers, when), "silver_customers")
-    counts["silver_products"] = ns.write(silver.silver_products(b_products, when), "silver_products")
+    counts.update(ns.write_all({
+        "silver_customers": silver.silver_customers(b_customers, when),
+        "silver_products": silver.silver_products(b_products, when),
+    }))
     customers, products = ns.read("silver_customers"), ns.read("silver_products")
     counts["silver_orders"] = ns.write(silver.silver_orders(b_orders, customers, when), "silver_orders")
     orders = ns.read("silver_orders")
-    counts["silver_order_items"] = ns.write(
-        silver.silver_order_items(b_items, orders, products, when), "silver_order_items"
-    )
-    counts["silver_quarantine"] = ns.write(
-        silver.silver_quarantine(b_orders, b_items, customers, orders, products, when),
-        "silver_quarantine",
-    )
+    counts.update(ns.write_all({
+        "silver_order_items": silver.silver_order_items(b_items, orders, products, when),
+        "silver_quarantine": silver.silver_quarantine(b_orders, b_items, customers, orders, products, when),
+    }))
     return counts
 
 
@@ -104,13 +119,11 @@ def build_gold(ns: Namespace, as_of=None) -> dict[str, int]:
     when = run_time(as_of)
     orders, items = ns.read("silver_orders"), ns.read("silver_order_items")
     products, customers = ns.read("silver_products"), ns.read("silver_customers")
-    return {
-        "gold_daily_sales": ns.write(gold.gold_daily_sales(orders, items, when), "gold_daily_sales"),
-        "gold_product_sales": ns.write(gold.gold_product_sales(items, products, when),
-                                       "gold_product_sales"),
-        "gold_customer_sales": ns.write(gold.gold_customer_sales(orders, items, customers, when),
-                                        "gold_customer_sales"),
-    }
+    return ns.write_all({
+        "gold_daily_sales": gold.gold_daily_sales(orders, items, when),
+        "gold_product_sales": gold.gold_product_sales(items, products, when),
+        "gold_customer_sales": gold.gold_customer_sales(orders, items, customers, when),
+    })
 
 
 def full_refresh(
