@@ -52,7 +52,7 @@ class Namespace:
         """Replace ``table`` with ``df`` and return the number of rows written."""
         obs = Observation(f"rows_{table}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-        table_overwrite(observed, self.catalog, self.schema, table)
+        table_overwrite(observed, self.catalog, self.schema, table, location=self.location)
         return int(obs.get["n"])
 
     def read(self, table: str) -> DataFrame:

@@ -48,12 +48,16 @@ def namespace_location(spark: SparkSession, catalog: str | None, schema: str) ->
 
 
 def table_overwrite(
-    df: DataFrame, catalog: str | None, schema: str, table: str, fmt: str = "parquet"
+    df: DataFrame, catalog: str | None, schema: str, table: str, fmt: str = "parquet",
+    location: str | None = None,
 ) -> str:
-    """Create or fully replace ``catalog.schema.table`` with ``df``; returns the table name."""
+    """Create or fully replace ``catalog.schema.table`` with ``df``; returns the table name.
+
+    ``location`` is the namespace's location when the caller already knows it.
+    """
     spark = df.sparkSession
     name = qualified(catalog, schema, table)
-    path = namespace_location(spark, catalog, schema) + "/" + table
+    path = (location or namespace_location(spark, catalog, schema)) + "/" + table
     df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
     return name
 
