@@ -69,19 +69,6 @@ def find_orphans(
     return orphans
 
 
-def left_join_on_key(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """``df`` left-joined to ``other`` on ``key``, with NULL-key rows kept out of the shuffle.
-
-    Rows whose key is NULL can match nothing; they get NULL for ``other``'s
-    columns without being shuffled, so a NULL held by many rows never forms
-    one hot partition.
-    """
-    extra = [F.lit(None).cast(t).alias(c) for c, t in other.dtypes if c != key]
-    matched = df.filter(F.col(key).isNotNull()).join(other, key, "left")
-    unmatched = df.filter(F.col(key).isNull()).select(*df.columns, *extra)
-    return matched.unionByName(unmatched)
-
-
 def rejection_record(
     df: DataFrame,
     record_col: str,

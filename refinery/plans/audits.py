@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from refinery.functions.numbers import money
 from refinery.operators.dedupe import mark_survivors
 from refinery.operators.profiling import column_profile, duplicate_versions, value_audit
-from refinery.operators.quality import left_join_on_key
 from refinery.plans import cleaning as C
 from refinery.plans import silver
 from refinery.plans.retail import RetailModel
@@ -73,7 +72,9 @@ def order_fate(model: RetailModel) -> DataFrame:
     rows = model.bronze_orders.select(*RAW_COLUMNS["orders"])
     marked = mark_survivors(rows, ["order_id"], silver.order_survivor_order(), "_survivor")
     known = _key_marker(model.silver_customers, "customer_id", "_known_customer")
-    joined = left_join_on_key(marked, known, "customer_id")
+    # A hot key (NULL included) on the left of this join is split by adaptive
+    # execution's skew handling; the survivor ranking is not recomputed.
+    joined = marked.join(known, "customer_id", "left")
     fate = _first_reason([
         (F.col("order_id").isNull(), "null_id"),
         (~F.col("_survivor"), "not_survivor"),
@@ -91,8 +92,7 @@ def item_fate(model: RetailModel) -> DataFrame:
     marked = mark_survivors(rows, ["order_item_id"], silver.order_item_survivor_order(), "_survivor")
     known_orders = _key_marker(model.silver_orders, "order_id", "_known_order")
     known_products = _key_marker(model.silver_products, "product_id", "_known_product")
-    joined = left_join_on_key(left_join_on_key(marked, known_orders, "order_id"), known_products,
-                              "product_id")
+    joined = marked.join(known_orders, "order_id", "left").join(known_products, "product_id", "left")
     fate = _first_reason([
         (F.col("order_item_id").isNull(), "null_id"),
         (~F.col("_survivor"), "not_survivor"),
