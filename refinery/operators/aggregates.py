@@ -93,8 +93,3 @@ def layer_summary(spark, tables: Mapping[str, DataFrame], name_col: str = "table
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def counts_table(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A small report table from counts already computed (one row per written table)."""
-    return spark.createDataFrame(list(rows), schema)

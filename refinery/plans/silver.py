@@ -19,7 +19,9 @@ from refinery.operators.quality import (
     enforce_foreign_keys,
     find_orphans,
     rejection_record,
+    require_not_blank,
     require_not_null,
+    require_positive,
     union_rejections,
 )
 from refinery.plans import cleaning as C
@@ -112,7 +114,7 @@ def silver_products(bronze: DataFrame, as_of=None) -> DataFrame:
         C.clean_stock_quantity("stock_quantity").alias("stock_quantity"),
         *_carried(survivors),
     )
-    kept = cleaned.filter(C.price_keeps_row("price") & C.category_keeps_row("category"))
+    kept = require_not_blank(require_positive(cleaned, "price"), "category")
     return audit_stamp(kept, "silver_timestamp", as_of)
 
 
@@ -145,7 +147,7 @@ def silver_order_items(
         C.clean_unit_price("unit_price").alias("unit_price"),
         *_carried(checked),
     )
-    kept = cleaned.filter(C.quantity_keeps_row("quantity") & F.col("unit_price").isNotNull())
+    kept = require_not_null(require_positive(cleaned, "quantity"), "unit_price")
     return audit_stamp(kept, "silver_timestamp", as_of)
 
 
