@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refinery.llm import chat, secrets, sharding
+from refinery.llm import chat, hamming_search, pivot_search, secrets, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +28,13 @@ def slot_shards(spark: SparkSession, folder: str) -> DataFrame:
 def secret_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document, each distinct text scanned once."""
     return secrets.scan_documents(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten nearest vectors of every hundredth one, through multi-index hashing."""
+    return hamming_search.nearest_neighbours(_table(spark, folder, "embeddings"))
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Five highest inner products of every fiftieth vector, exactly."""
+    return pivot_search.highest_products(_table(spark, folder, "embeddings"))
