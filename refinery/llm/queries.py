@@ -6,15 +6,25 @@ one operator to the whole table it is meant for, and returns its full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from refinery.llm import bpe, chat, hamming_search, language_id, packing, pivot_search, quality, secrets, sharding
 
-from refinery.llm import chat, hamming_search, pivot_search, secrets, sharding
+BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _vocabulary(name: str, folder: str | None) -> str:
+    """Path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Dialogues rendered from the view of every participant, with loss spans."""
     return chat.chat_perspectives(_table(spark, folder, "conversations"))
@@ -38,3 +48,28 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Five highest inner products of every fiftieth vector, exactly."""
     return pivot_search.highest_products(_table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, with calibrated rejection."""
+    return language_id.identify_languages(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, from attention over its passages."""
+    return quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    path = _vocabulary(BYTE_VOCABULARY, tokenizers)
+    return bpe.encode_documents(_table(spark, folder, "documents"), path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Documents packed into sequences of 2048 tokens beside their lexical neighbours."""
+    return packing.pack_documents(_table(spark, folder, "documents"), _vocabulary(WORD_VOCABULARY, tokenizers))
