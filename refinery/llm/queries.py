@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import bpe, chat, hamming_search, language_id, packing, pivot_search, quality, secrets, sharding
+from refinery.llm import (
+    bpe, chat, hamming_search, jaccard_join, language_id, packing, pivot_search, quality, secrets, sharding,
+)
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 
@@ -20,7 +22,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _vocabulary(name: str, folder: str | None) -> str:
+def vocabulary_path(name: str, folder: str | None) -> str:
     """Path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
@@ -62,7 +64,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    path = _vocabulary(BYTE_VOCABULARY, tokenizers)
+    path = vocabulary_path(BYTE_VOCABULARY, tokenizers)
     return bpe.encode_documents(_table(spark, folder, "documents"), path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -72,4 +74,9 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Documents packed into sequences of 2048 tokens beside their lexical neighbours."""
-    return packing.pack_documents(_table(spark, folder, "documents"), _vocabulary(WORD_VOCABULARY, tokenizers))
+    return packing.pack_documents(_table(spark, folder, "documents"), vocabulary_path(WORD_VOCABULARY, tokenizers))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of documents, from an exact Jaccard join on word shingles."""
+    return jaccard_join.near_duplicates(_table(spark, folder, "documents"))
