@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.llm.pieces import DIGITS, LETTERS, SPACES, PieceEncoder, batches_of
+from refinery.llm.pieces import DIGITS, LETTERS, SPACES, PieceEncoder, batches_of, byte_symbols
 
 NONE = np.iinfo(np.int64).max
 PLACE = 32
@@ -37,13 +37,6 @@ FULL = regex.compile(
 BEYOND_FAST = re.compile("[^\x00-ɏ]")
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in a vocabulary file."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    spare = iter(range(256, 512))
-    return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
-
-
 class BytePairCoder:
     """Encoder and decoder for one byte-level vocabulary, given as its JSON text."""
 
