@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,8 @@ from refinery.llm.storage import materialize
 SHINGLE = 5
 PERCENT = 75
 SLOTS, BLOCK = 1 << 20, 1 << 10
-LONGEST_EXTENSION = 32
+LONGEST_EXTENSION = 64
+CANDIDATE_COST = 1000
 ROWS_PER_PART = 10_000
 WORDS_AT_ONCE = 100_000
 ROWS_AT_ONCE = 200_000
@@ -81,21 +83,34 @@ def shortest_prefix(size: int) -> int:
     return size - -(-PERCENT * size // 100) + 1
 
 
-def choose_prefix(tokens: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, int]:
-    """The prefix of a set in the global order and the number of shingles to share.
+class Frequencies(NamedTuple):
+    """Shingle counts of all documents by slot, and the count of an ordinary slot."""
 
-    ``frequency`` estimates how many other documents hold each slot's
-    shingles.  At most a ``k``-th of all meetings can be with documents that
-    share ``k`` shingles, so the cost of ``k`` is the prefix's rows plus that part.
+    counts: np.ndarray
+    usual: float
+
+    def of(self, tokens: np.ndarray) -> np.ndarray:
+        return self.counts[(tokens >> np.uint64(44)).astype(np.int64)]
+
+    def sharing(self, tokens: np.ndarray) -> np.ndarray:
+        """How many other documents seem to hold each shingle: what exceeds an ordinary slot."""
+        return np.maximum(self.of(tokens) - self.usual - 2 * np.sqrt(self.usual), 0)
+
+
+def choose_prefix(tokens: np.ndarray, frequencies: Frequencies) -> tuple[np.ndarray, int]:
+    """The prefix of a set in the global order and the number ``k`` of shingles to share.
+
+    A longer prefix costs a row per shingle.  Of all meetings with other
+    documents, at most a ``k``-th can be with documents that share ``k``
+    shingles, and each such candidate costs as much as ``CANDIDATE_COST`` rows.
+    One meeting is expected of any document, and more where shingles are frequent.
     """
-    slots = frequency[(tokens >> np.uint64(44)).astype(np.int64)]
-    order = np.lexsort((tokens, slots))
+    ordered = tokens[np.lexsort((tokens, frequencies.of(tokens)))]
     base = shortest_prefix(len(tokens)) - 1
-    longest = min(LONGEST_EXTENSION, len(tokens) - base)
-    share = np.arange(1, longest + 1)
-    cost = base + share + np.cumsum(slots[order])[base + share - 1] / share
-    needed = int(share[cost.argmin()])
-    return tokens[order[: base + needed]], needed
+    share = np.arange(1, min(LONGEST_EXTENSION, len(tokens) - base) + 1)
+    meetings = 1 + np.cumsum(frequencies.sharing(ordered))[base + share - 1]
+    needed = int(share[(share + CANDIDATE_COST * meetings / share).argmin()])
+    return ordered[: base + needed], needed
 
 
 def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,8 +134,8 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     })
 
 
-def _frequencies(blocks: DataFrame) -> np.ndarray:
-    """How far each slot's count over all documents exceeds an ordinary slot's.
+def _frequencies(blocks: DataFrame) -> Frequencies:
+    """The tasks' counts added up.
 
     The table has ``SLOTS`` numbers, however large the corpus.
     """
@@ -131,8 +146,7 @@ def _frequencies(blocks: DataFrame) -> np.ndarray:
     total = np.zeros((SLOTS // BLOCK, BLOCK))
     for row in blocks.select("block", "counts").groupBy("block").applyInPandas(add, "block int, counts binary").collect():
         total[row["block"]] = np.frombuffer(row["counts"], dtype=np.uint64)
-    usual = total.mean()
-    return np.maximum(total.ravel() - usual - 2 * np.sqrt(usual), 0).astype(np.float32)
+    return Frequencies(total.ravel().astype(np.float32), float(total.mean()))
 
 
 def link_documents(documents: DataFrame) -> DataFrame:
@@ -149,7 +163,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     schema = "doc_id long, text_hash long, n_shingles long, set_id long, block int, counts binary"
     summary = materialize(rows.mapInPandas(_summaries, schema), "shingle-sets")
     sets = summary.filter("block is null").drop("block", "counts")
-    frequency = spark.sparkContext.broadcast(_frequencies(summary.filter("block is not null")))
+    frequencies = spark.sparkContext.broadcast(_frequencies(summary.filter("block is not null")))
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, parts, size = set(), [], 0
@@ -160,9 +174,9 @@ def link_documents(documents: DataFrame) -> DataFrame:
                 if not len(tokens) or name in seen:
                     continue
                 seen.add(name)
-                prefix, needed = choose_prefix(tokens, frequency.value)
+                prefix, needed = choose_prefix(tokens, frequencies.value)
                 # Shingles of very many documents are dealt to several groups.
-                spread = frequency.value[(prefix >> np.uint64(44)).astype(np.int64)] // ROWS_PER_PART + 1
+                spread = frequencies.value.sharing(prefix) // ROWS_PER_PART + 1
                 group = abs(name) % spread.astype(np.int64)
                 parts.append((prefix.view(np.int64), group, (spread > 1), name, len(tokens), needed))
                 size += len(prefix)
@@ -178,13 +192,24 @@ def link_documents(documents: DataFrame) -> DataFrame:
         documents.select("text").mapInPandas(
             prefixes, "shingle long, part int, spread boolean, set_id long, size int, needed int"
         )
-        .withColumn("hub", F.min("set_id").over(group)).withColumn("last", F.max("set_id").over(group))
-        .filter((F.col("hub") != F.col("last")) | F.col("spread")).drop("last", "part", "spread").distinct(), "shared-shingles",
+        .withColumn("hub", F.min(F.struct("set_id", "needed")).over(group))
+        .withColumn("last", F.max("set_id").over(group))
+        .withColumn("least", F.when(F.col("spread"), F.lit(1)).otherwise(F.min("needed").over(group)))
+        .filter((F.col("hub.set_id") != F.col("last")) | F.col("spread"))
+        .drop("last", "part", "spread").distinct(), "shared-shingles",
     )
+    # A set with fewer shared shingles than any partner would ask for has no partner.
+    hopeful = shared.groupBy("set_id").agg(F.count("*").alias("met"), F.min("least").alias("least")).filter("met >= least")
+    shared = materialize(shared.drop("least").join(hopeful.select("set_id"), "set_id"), "shared-shingles")
     contents = _contents(documents, sets, shared)
 
-    # First every set meets one hub of each of its shingles: as many pairs as rows.
-    hubs = shared.filter("hub != set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
+    # First every set meets the hubs of its shingles: never more pairs than rows.
+    hubs = (
+        shared.filter("hub.set_id != set_id")
+        .groupBy(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b"))
+        .agg(F.count("*").alias("met"), F.first(F.least("needed", "hub.needed")).alias("needed"))
+        .filter("met >= needed").select("a", "b")
+    )
     links = materialize(_verify(hubs, contents), "links")
     joined = connected_components(links)
 
