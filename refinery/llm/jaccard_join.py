@@ -29,7 +29,7 @@ from refinery.llm.storage import materialize
 SHINGLE = 5
 PERCENT = 75
 SLOTS, BLOCK = 1 << 20, 1 << 10
-LONGEST_EXTENSION = 64
+LEAST_SHARED, MOST_SHARED = 32, 64
 CANDIDATE_COST = 1000
 ROWS_PER_PART = 10_000
 WORDS_AT_ONCE = 100_000
@@ -104,10 +104,12 @@ def choose_prefix(tokens: np.ndarray, frequencies: Frequencies) -> tuple[np.ndar
     documents, at most a ``k``-th can be with documents that share ``k``
     shingles, and each such candidate costs as much as ``CANDIDATE_COST`` rows.
     One meeting is expected of any document, and more where shingles are frequent.
+    ``k`` is at least 32, or the whole sufficient overlap of a small set.
     """
     ordered = tokens[np.lexsort((tokens, frequencies.of(tokens)))]
     base = shortest_prefix(len(tokens)) - 1
-    share = np.arange(1, min(LONGEST_EXTENSION, len(tokens) - base) + 1)
+    overlap = len(tokens) - base
+    share = np.arange(min(LEAST_SHARED, overlap), min(MOST_SHARED, overlap) + 1)
     meetings = 1 + np.cumsum(frequencies.sharing(ordered))[base + share - 1]
     needed = int(share[(share + CANDIDATE_COST * meetings / share).argmin()])
     return ordered[: base + needed], needed
@@ -177,8 +179,8 @@ def link_documents(documents: DataFrame) -> DataFrame:
                 prefix, needed = choose_prefix(tokens, frequencies.value)
                 # Shingles of very many documents are dealt to several groups.
                 spread = frequencies.value.sharing(prefix) // ROWS_PER_PART + 1
-                group = abs(name) % spread.astype(np.int64)
-                parts.append((prefix.view(np.int64), group, (spread > 1), name, len(tokens), needed))
+                group = np.where(spread > 1, abs(name) % spread.astype(np.int64), -1)
+                parts.append((prefix.view(np.int64), group, name, len(tokens), needed))
                 size += len(prefix)
                 if size >= ROWS_AT_ONCE:
                     yield _prefix_rows(parts)
@@ -188,46 +190,49 @@ def link_documents(documents: DataFrame) -> DataFrame:
 
     # Most shingles belong to one set only and end here.
     group = Window.partitionBy("shingle", "part")
+    spread = F.col("part") >= 0
     shared = materialize(
-        documents.select("text").mapInPandas(
-            prefixes, "shingle long, part int, spread boolean, set_id long, size int, needed int"
-        )
-        .withColumn("hub", F.min(F.struct("set_id", "needed")).over(group))
-        .withColumn("last", F.max("set_id").over(group))
-        .withColumn("least", F.when(F.col("spread"), F.lit(1)).otherwise(F.min("needed").over(group)))
-        .filter((F.col("hub.set_id") != F.col("last")) | F.col("spread"))
-        .drop("last", "part", "spread").distinct(), "shared-shingles",
+        documents.select("text").mapInPandas(prefixes, "shingle long, part int, set_id long, size int, needed int")
+        .withColumn("low", F.min("set_id").over(group)).withColumn("high", F.max("set_id").over(group))
+        .withColumn("least", F.when(spread, F.lit(1)).otherwise(F.min("needed").over(group)))
+        .withColumn("sets", F.when(spread, F.lit(1 << 40)).otherwise(F.count("*").over(group)))
+        .filter((F.col("low") != F.col("high")) | spread).drop("low", "high", "part").distinct(), "shared-shingles",
     )
-    # A set with fewer shared shingles than any partner would ask for has no partner.
-    hopeful = shared.groupBy("set_id").agg(F.count("*").alias("met"), F.min("least").alias("least")).filter("met >= least")
-    shared = materialize(shared.drop("least").join(hopeful.select("set_id"), "set_id"), "shared-shingles")
-    contents = _contents(documents, sets, shared)
-
-    # First every set meets the hubs of its shingles: never more pairs than rows.
-    hubs = (
-        shared.filter("hub.set_id != set_id")
-        .groupBy(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b"))
-        .agg(F.count("*").alias("met"), F.first(F.least("needed", "hub.needed")).alias("needed"))
-        .filter("met >= needed").select("a", "b")
+    # Now that the number of sets with each shingle is known, the same argument
+    # holds once more: whoever shares k of a set's r shared shingles shares one of
+    # its r - k + 1 rarest.  Sets with fewer than k have no partner at all.
+    own = Window.partitionBy("set_id")
+    smallest_partner = F.ceil(F.ceil(F.col("size") * PERCENT / 100) * PERCENT / 100)
+    k = F.greatest(F.min("least").over(own), F.least(F.lit(LEAST_SHARED), smallest_partner))
+    rare = materialize(
+        shared.withColumn("spare", F.count("*").over(own) - k)
+        .withColumn("place", F.row_number().over(own.orderBy("sets", "shingle")))
+        .filter("place <= spare + 1").select("shingle", "set_id", "size"), "rare-shingles",
     )
-    links = materialize(_verify(hubs, contents), "links")
+    contents = _contents(documents, sets, shared, rare)
+
+    # First every set meets one set for each of its shingles, picked at random: never
+    # more pairs than rows, yet enough to join most of a large group of near copies.
+    random = Window.partitionBy("shingle").orderBy(F.xxhash64("set_id", "shingle"), "set_id")
+    hubs = rare.withColumn("hub", F.first("set_id").over(random)).filter("hub != set_id")
+    meetings = hubs.select(F.least("hub", "set_id").alias("a"), F.greatest("hub", "set_id").alias("b")).distinct()
+    links = materialize(_verify(meetings, contents), "links")
     joined = connected_components(links)
 
-    # What is still apart is compared pair by pair, given enough shared shingles.
-    placed = shared.drop("hub").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    # What is still apart is compared pair by pair.
+    placed = rare.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
     )
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = materialize(placed.join(mixed.filter("low != high"), "shingle").drop("low", "high"), "apart")
-    left, right = (placed.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "size", "needed", "component")])
-                   for s in "ab")
+    left, right = (
+        placed.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "size", "component")]) for s in "ab"
+    )
     apart = (
         left.join(right, "shingle")
         .filter((F.col("set_id_a") < F.col("set_id_b")) & (F.col("component_a") != F.col("component_b")))
         .filter(100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b"))
-        .groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
-        .agg(F.count("*").alias("met"), F.first(F.least("needed_a", "needed_b")).alias("needed"))
-        .filter("met >= needed").select("a", "b")
+        .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
     )
     found = connected_components(links.union(_verify(apart, contents)))
 
@@ -245,15 +250,19 @@ def link_documents(documents: DataFrame) -> DataFrame:
 
 def _prefix_rows(parts: list[tuple]) -> pd.DataFrame:
     sizes = [len(p[0]) for p in parts]
-    columns = {name: np.concatenate([p[i] for p in parts]) for i, name in enumerate(("shingle", "part", "spread"))}
-    columns |= {name: np.repeat([p[i] for p in parts], sizes) for i, name in ((3, "set_id"), (4, "size"), (5, "needed"))}
+    columns = {name: np.concatenate([p[i] for p in parts]) for i, name in enumerate(("shingle", "part"))}
+    columns |= {name: np.repeat([p[i] for p in parts], sizes) for i, name in ((2, "set_id"), (3, "size"), (4, "needed"))}
     return pd.DataFrame(columns)
 
 
-def _contents(documents: DataFrame, sets: DataFrame, shared: DataFrame) -> DataFrame:
-    """The whole set of shingles, as bytes, of every set that shares a shingle of its prefix."""
+def _contents(documents: DataFrame, sets: DataFrame, shared: DataFrame, rare: DataFrame) -> DataFrame:
+    """The sets that may have a partner: all shingles as bytes, and the shared ones of the prefix."""
+    hopeful = materialize(rare.select("set_id").distinct(), "hopeful")
+    prefix = shared.join(hopeful, "set_id").groupBy("set_id").agg(
+        F.collect_list("shingle").alias("prefix"), F.first("needed").alias("needed")
+    )
     wanted = materialize(
-        sets.join(shared.select("set_id").distinct(), "set_id")
+        sets.join(hopeful, "set_id")
         .groupBy("set_id").agg(F.min(F.struct("text_hash", "doc_id")).alias("text")).select("set_id", "text.*"), "wanted",
     )
 
@@ -264,12 +273,13 @@ def _contents(documents: DataFrame, sets: DataFrame, shared: DataFrame) -> DataF
     texts = documents.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("hash"))
     same = (F.col("hash") == F.col("text_hash")) & F.col("id").eqNullSafe(F.col("doc_id"))
     return materialize(
-        texts.join(wanted, same).dropDuplicates(["hash", "id"]).select("set_id", content("text").alias("content")), "contents"
+        texts.join(wanted, same).dropDuplicates(["hash", "id"])
+        .select("set_id", content("text").alias("content")).join(prefix, "set_id"), "contents",
     )
 
 
 def _verify(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets overlap enough."""
+    """The pairs ``a``, ``b`` that share enough of their prefixes and whose whole sets overlap enough."""
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -280,10 +290,11 @@ def _verify(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 
         return pd.Series([enough(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
 
+    sides = [contents.select(*[F.col(c).alias(f"{c}_{s}") for c in contents.columns]) for s in "ab"]
+    enough = F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("needed_a", "needed_b")
     return (
-        pairs.join(contents.select(F.col("set_id").alias("a"), F.col("content").alias("left")), "a")
-        .join(contents.select(F.col("set_id").alias("b"), F.col("content").alias("right")), "b")
-        .filter(similar("left", "right")).select("a", "b")
+        pairs.join(sides[0], F.col("a") == F.col("set_id_a")).join(sides[1], F.col("b") == F.col("set_id_b"))
+        .filter(enough).filter(similar("content_a", "content_b")).select("a", "b")
     )
 
 
