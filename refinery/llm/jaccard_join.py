@@ -28,7 +28,8 @@ from refinery.llm.storage import materialize
 
 SHINGLE = 5
 PERCENT = 75
-SLOTS, BLOCK = 1 << 20, 1 << 10
+SLOT_BITS = 22
+SLOTS, BLOCK = 1 << SLOT_BITS, 1 << 10
 LEAST_SHARED, MOST_SHARED = 32, 64
 CANDIDATE_COST = 1000
 ROWS_PER_PART = 10_000
@@ -90,7 +91,7 @@ class Frequencies(NamedTuple):
     usual: float
 
     def of(self, tokens: np.ndarray) -> np.ndarray:
-        return self.counts[(tokens >> np.uint64(44)).astype(np.int64)]
+        return self.counts[(tokens >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
 
     def sharing(self, tokens: np.ndarray) -> np.ndarray:
         """How many other documents seem to hold each shingle: what exceeds an ordinary slot."""
@@ -126,7 +127,7 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows.append((len(tokens), name))
             if name not in seen:
                 seen.add(name)
-                slots, times = np.unique(tokens >> np.uint64(44), return_counts=True)
+                slots, times = np.unique(tokens >> np.uint64(64 - SLOT_BITS), return_counts=True)
                 counts[slots.astype(np.int64)] += times.astype(np.uint32)
         yield batch.assign(n_shingles=[r[0] for r in rows], set_id=[r[1] for r in rows], block=None, counts=None)
     blocks = counts.reshape(-1, BLOCK)
