@@ -12,19 +12,20 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from refinery.llm.pieces import DIGITS, LETTERS, SPACES, PieceEncoder, batches_of, byte_symbols
 
 NONE = np.iinfo(np.int64).max
 PLACE = 32
 SIDE_BY_SIDE = 64
+WORDS_AT_ONCE, ROWS_AT_ONCE = 4096, 500
 
 ENDINGS = "'(?:[stmd]|re|ve|ll)"
 FAST = re.compile(
@@ -78,11 +79,13 @@ class BytePairCoder:
                 for i in rows:
                     out[i] = self._merge_long(encoded[i], leaves)
                 continue
-            padded = np.frombuffer(b"".join(encoded[i].ljust(leaves, b"\0") for i in rows), dtype=np.uint8)
-            lengths = np.array([len(encoded[i]) for i in rows])
-            ids = self._merge(self.first[padded].reshape(len(rows), leaves), lengths)
-            for i, row in zip(rows, ids, strict=True):
-                out[i] = row[row >= 0]
+            for at in range(0, len(rows), WORDS_AT_ONCE):
+                some = rows[at : at + WORDS_AT_ONCE]
+                padded = np.frombuffer(b"".join(encoded[i].ljust(leaves, b"\0") for i in some), dtype=np.uint8)
+                lengths = np.array([len(encoded[i]) for i in some])
+                ids = self._merge(self.first[padded].reshape(len(some), leaves), lengths)
+                for i, row in zip(some, ids, strict=True):
+                    out[i] = row[row >= 0]
         return out
 
     def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -195,27 +198,6 @@ def _coder(definition: str) -> BytePairCoder:
     return BytePairCoder(definition)
 
 
-def encode_column(text: Column, definition) -> Column:
-    """``array<int>`` of token ids; ``definition`` is a broadcast vocabulary text."""
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([ids.astype(np.int32) for ids in _coder(definition.value).encode(texts)], dtype=object)
-
-    return encode(text)
-
-
-def decode_column(ids: Column, definition) -> Column:
-    """The text of each array of token ids; a missing array gives no text."""
-
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        coder = _coder(definition.value)
-        return pd.Series([None if ids is None else coder.decode(ids) for ids in rows], dtype=object)
-
-    return decode(ids)
-
-
 def encode_documents(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     """``doc_id``, token ``ids`` and the text ``decoded`` from them, for every whole text.
 
@@ -225,5 +207,17 @@ def encode_documents(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     """
     with open(vocabulary_path, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
-    coded = documents.select("doc_id", encode_column(F.col("text"), definition).alias("ids"))
-    return coded.withColumn("decoded", decode_column(F.col("ids"), definition))
+
+    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        coder = _coder(definition.value)
+        for batch in batches:
+            # Results leave in small parts, so a worker never holds a whole batch of ids.
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.iloc[at : at + ROWS_AT_ONCE]
+                ids = coder.encode(rows["text"])
+                yield pd.DataFrame({
+                    "doc_id": rows["doc_id"].array, "ids": [i.astype(np.int32) for i in ids],
+                    "decoded": [coder.decode(i) for i in ids],
+                })
+
+    return documents.select("doc_id", "text").mapInPandas(code, "doc_id long, ids array<int>, decoded string")

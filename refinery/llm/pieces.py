@@ -17,7 +17,7 @@ LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 DIGITS = "0-9²³¹¼-¾"
 SPACES = "\t-\r \x85\xa0"
 
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 CHARS_AT_ONCE = 2_000_000
 
 
