@@ -183,11 +183,12 @@ def shared_emails(model: RetailModel) -> DataFrame:
     with_email = model.silver_customers.filter(
         F.col("email").isNotNull() & (F.col("email") != "")
     )
-    grouped = with_email.groupBy("email").agg(
-        F.count(F.lit(1)).alias("n_customers"),
+    # Counting comes first, so ids are gathered for shared addresses only.
+    shared = with_email.groupBy("email").agg(F.count(F.lit(1)).alias("n_customers")).filter("n_customers >= 2")
+    return with_email.join(shared, "email").groupBy("email").agg(
+        F.first("n_customers").alias("n_customers"),
         F.array_sort(F.collect_set("customer_id")).alias("customer_ids"),
     )
-    return grouped.filter(F.col("n_customers") >= 2)
 
 
 def quarantine_summary(model: RetailModel) -> DataFrame:
@@ -229,7 +230,10 @@ def gold_reconciliation(model: RetailModel) -> DataFrame:
     undated = items.join(undated_orders, "order_id", "left_semi")
     amount = F.col("quantity").cast("double") * F.col("unit_price")
     parts = [
-        items.agg(F.sum("quantity").alias("lines_units"), money(F.sum(amount)).alias("lines_revenue")),
+        items.agg(
+            F.coalesce(F.sum("quantity"), F.lit(0)).alias("lines_units"),
+            F.coalesce(money(F.sum(amount)), F.lit(0.0)).alias("lines_revenue"),
+        ),
         undated.agg(
             F.coalesce(F.sum("quantity"), F.lit(0)).alias("undated_units"),
             F.coalesce(money(F.sum(amount)), F.lit(0.0)).alias("undated_revenue"),

@@ -226,21 +226,24 @@ def signup_month_sales(customers: DataFrame, customer_totals: DataFrame) -> Data
     )
 
 
-def approx_daily_sales(orders: DataFrame, items: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily sales with a HyperLogLog estimate of distinct orders: one shuffle, no distinct step."""
+def approx_daily_sales(orders: DataFrame, items: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Daily sales with a HyperLogLog estimate of distinct orders: one shuffle, no distinct step.
+
+    The sketch of a small group stays small and nearly exact.
+    """
     dated = orders.filter(F.col("order_date").isNotNull()).select("order_id", "order_date")
     lines = items.select("order_id", "quantity", "unit_price").join(dated, "order_id", "inner")
     return lines.groupBy("order_date").agg(
-        F.approx_count_distinct("order_id", rsd).cast("long").alias("total_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", F.lit(sketch_bits))).alias("total_orders"),
         F.sum("quantity").cast("long").alias("total_items_sold"),
         money(F.sum(line_amount("quantity", "unit_price"))).alias("total_revenue"),
     )
 
 
-def approx_product_sales(items: DataFrame, products: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_product_sales(items: DataFrame, products: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Product sales with a HyperLogLog estimate of distinct orders per product."""
     totals = items.groupBy("product_id").agg(
-        F.approx_count_distinct("order_id", rsd).cast("long").alias("total_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", F.lit(sketch_bits))).alias("total_orders"),
         F.sum("quantity").cast("long").alias("total_quantity_sold"),
         money(F.sum(line_amount("quantity", "unit_price"))).alias("total_revenue"),
     )

@@ -49,7 +49,7 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 512 * 1024 * 1024,
     behind the runtime size check of ``broadcast_bytes``; larger parents are
     sort-merge joined, with skewed partitions split.
     """
-    partitions = max(200, min(200_000, -(-input_bytes // partition_bytes)))
+    partitions = max(200, -(-input_bytes // partition_bytes))
     return {
         **RECOMMENDED_CONF,
         "spark.sql.shuffle.partitions": str(partitions),

@@ -12,19 +12,26 @@ def csv_ingest(
     path: str,
     schema: StructType | None = None,
     infer: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read a headered CSV.
+    """Read a headered CSV whose quoted fields may hold commas, doubled quotes and line breaks.
 
     With a ``schema`` (the normal case) nothing is inferred and each field is
     read as declared; padding inside fields is kept.  Without one, every column
     is text unless ``infer`` asks Spark to guess types, which costs an extra
     pass and can damage data (an all-digit phone column loses leading zeros).
+
+    A header that doesn't name the schema's columns in their order is an
+    error, so no field lands in another's column.  ``multi_line`` costs the
+    splitting of files; turn it off for large files without line breaks
+    inside fields.
     """
     reader = (
         spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "PERMISSIVE").option("escape", '"').option("enforceSchema", False)
+        .option("multiLine", multi_line)
     )
     if schema is not None:
         reader = reader.schema(schema)
@@ -60,23 +67,11 @@ def read_landed(
 def landing_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per file directly inside ``landing_dir``: base name and size in bytes.
 
-    Listing is done by Spark's ``binaryFile`` source with only ``path`` and
-    ``length`` selected, so file contents are never read.  An empty folder
-    gives zero rows and no error; files inside sub-folders are not listed.
+    The folder's own entries are listed through Hadoop's file system, so names
+    that Spark's readers skip (``_x``, ``.x``) are listed too, and sub-folders
+    are left alone.  An empty folder gives zero rows.
     """
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    files = (
-        spark.read.format("binaryFile")
-        .schema(schema)
-        .option("recursiveFileLookup", False)
-        .load(landing_dir)
-    )
-    from refinery.sources.tables import strip_scheme
-
-    folder = strip_scheme(landing_dir)
-    parent = F.regexp_replace(F.col("path"), "/[^/]*$", "")
-    parent = F.regexp_replace(parent, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    name = F.element_at(F.split(F.col("path"), "/"), -1)
-    return files.filter(parent == F.lit(folder)).select(
-        name.alias("file_name"), F.col("length").cast("long").alias("size_bytes")
-    )
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_dir)
+    entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    files = [(e.getPath().getName(), e.getLen()) for e in entries if e.isFile()]
+    return spark.createDataFrame(files, "file_name string, size_bytes long")
