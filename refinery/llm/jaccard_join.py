@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ CANDIDATE_COST = 1000
 ROWS_PER_PART = 10_000
 WORDS_AT_ONCE = 100_000
 ROWS_AT_ONCE = 200_000
+MEMBERS, VISITORS = 256, 4096
 
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -206,38 +208,24 @@ def link_documents(documents: DataFrame) -> DataFrame:
     smallest_partner = F.ceil(F.ceil(F.col("size") * PERCENT / 100) * PERCENT / 100)
     k = F.greatest(F.min("least").over(own), F.least(F.lit(LEAST_SHARED), smallest_partner))
     rare = materialize(
-        shared.withColumn("spare", F.count("*").over(own) - k)
+        shared.withColumn("held", F.count("*").over(own)).withColumn("spare", F.col("held") - k)
         .withColumn("place", F.row_number().over(own.orderBy("sets", "shingle")))
-        .filter("place <= spare + 1").select("shingle", "set_id", "size"), "rare-shingles",
+        .filter("place <= spare + 1")
+        .select("shingle", "set_id", "size", ((F.col("held") - F.col("needed")) / F.col("size")).alias("common")),
+        "rare-shingles",
     )
-    contents = _contents(documents, sets, shared, rare)
-
-    # First every set meets one set for each of its shingles, picked at random: never
-    # more pairs than rows, yet enough to join most of a large group of near copies.
-    random = Window.partitionBy("shingle").orderBy(F.xxhash64("set_id", "shingle"), "set_id")
-    hubs = rare.withColumn("hub", F.first("set_id").over(random)).filter("hub != set_id")
-    meetings = hubs.select(F.least("hub", "set_id").alias("a"), F.greatest("hub", "set_id").alias("b")).distinct()
-    links = materialize(_verify(meetings, contents), "links")
-    joined = connected_components(links)
-
-    # What is still apart is compared pair by pair.
-    placed = rare.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id")
-    )
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = materialize(placed.join(mixed.filter("low != high"), "shingle").drop("low", "high"), "apart")
-    left, right = (
-        placed.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "size", "component")]) for s in "ab"
-    )
-    apart = (
-        left.join(right, "shingle")
-        .filter((F.col("set_id_a") < F.col("set_id_b")) & (F.col("component_a") != F.col("component_b")))
-        .filter(100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b"))
-        .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
+    found = materialize(
+        rare.select("set_id", F.col("set_id").alias("component"), F.lit(1).cast("long").alias("members")).distinct(),
+        "components",
     )
-    found = connected_components(links.union(_verify(apart, contents)))
-
-    named = sets.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    contents = _contents(documents, sets, found, frequencies)
+    # Groups of near copies grow around their most ordinary member, then around the
+    # largest component; only what is still apart meets every other component.
+    for largest_only in (True, True, False):
+        links = materialize(_linked(_meetings(rare, found, largest_only), found, contents), "links")
+        found = _merge(found, links)
+
+    named = sets.join(found.drop("members"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
     )
     smallest = materialize(
@@ -256,47 +244,119 @@ def _prefix_rows(parts: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(columns)
 
 
-def _contents(documents: DataFrame, sets: DataFrame, shared: DataFrame, rare: DataFrame) -> DataFrame:
-    """The sets that may have a partner: all shingles as bytes, and the shared ones of the prefix."""
-    hopeful = materialize(rare.select("set_id").distinct(), "hopeful")
-    prefix = shared.join(hopeful, "set_id").groupBy("set_id").agg(
-        F.collect_list("shingle").alias("prefix"), F.first("needed").alias("needed")
-    )
+def _contents(documents: DataFrame, sets: DataFrame, hopeful: DataFrame, frequencies: Broadcast) -> DataFrame:
+    """The sets that may have a partner: all shingles as bytes, those of the prefix first."""
     wanted = materialize(
         sets.join(hopeful, "set_id")
         .groupBy("set_id").agg(F.min(F.struct("text_hash", "doc_id")).alias("text")).select("set_id", "text.*"), "wanted",
     )
 
-    @F.pandas_udf("binary")
-    def content(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t).tobytes() for t in texts], dtype=object)
+    @F.pandas_udf("content binary, prefix int, needed int")
+    def content(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            tokens = shingles(text)
+            prefix, needed = choose_prefix(tokens, frequencies.value)
+            rest = np.setdiff1d(tokens, prefix, assume_unique=True)
+            rows.append((np.concatenate([prefix, rest]).tobytes(), len(prefix), needed))
+        return pd.DataFrame(rows, columns=["content", "prefix", "needed"])
 
     texts = documents.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("hash"))
     same = (F.col("hash") == F.col("text_hash")) & F.col("id").eqNullSafe(F.col("doc_id"))
     return materialize(
         texts.join(wanted, same).dropDuplicates(["hash", "id"])
-        .select("set_id", content("text").alias("content")).join(prefix, "set_id"), "contents",
+        .select("set_id", content("text").alias("set")).select("set_id", "set.*"), "contents",
     )
 
 
-def _verify(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` that share enough of their prefixes and whose whole sets overlap enough."""
+def _meetings(rare: DataFrame, found: DataFrame, largest_only: bool) -> DataFrame:
+    """Sets and the other components (``target``) that hold one of their rare shingles.
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        def enough(a: bytes, b: bytes) -> bool:
-            both = np.sort(np.frombuffer(a + b, dtype=np.uint64))
-            common = int((both[1:] == both[:-1]).sum())
-            return 100 * common >= PERCENT * (len(both) - common)
+    With ``largest_only`` a set meets one component for each shingle: the
+    largest, or of equal ones that with the most shingles in common with others.
+    Otherwise sets of the smaller component meet the larger one.
+    """
+    placed = rare.join(found, "set_id")
+    held = placed.groupBy("shingle", F.col("component").alias("target")).agg(
+        F.first("members").alias("target_members"), F.max("common").alias("target_common"),
+        F.min("size").alias("smallest"), F.max("size").alias("largest"),
+    )
+    if largest_only:
+        rank = F.struct("target_members", "target_common", "target")
+        held = held.groupBy("shingle").agg(F.max_by(F.struct(*held.columns[1:]), rank).alias("best")).select("shingle", "best.*")
+        other = F.col("component") != F.col("target")
+    else:
+        other = F.struct("members", "component") < F.struct("target_members", "target")
+    fits = (100 * F.col("largest") >= PERCENT * F.col("size")) & (100 * F.col("size") >= PERCENT * F.col("smallest"))
+    return placed.join(held, "shingle").filter(other & fits).select("set_id", "component", "target").distinct()
+
+
+def _linked(meetings: DataFrame, found: DataFrame, contents: DataFrame) -> DataFrame:
+    """Pairs of components ``a``, ``b`` of which a set of one links to a set of the other.
+
+    The target's sets are dealt to blocks, and a visiting set goes to each
+    block once, not once for each pair.  Targets with very many visitors get
+    several copies of their blocks, so that no task receives them all.
+    """
+    visits = materialize(meetings, "meetings")
+    shape = visits.groupBy("target").agg(F.ceil(F.count("*") / VISITORS).cast("int").alias("parts")).join(
+        found.groupBy(F.col("component").alias("target")).agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("blocks")), "target"
+    )
+    dealt = lambda among: F.pmod(F.xxhash64("set_id"), F.col(among)).cast("int")
+    each = lambda among: F.explode(F.sequence(F.lit(0), F.col(among) - 1))
+    visitors = visits.join(shape, "target").select(
+        "set_id", "target", "component", dealt("parts").alias("part"), each("blocks").alias("block")
+    )
+    hosts = found.select("set_id", F.col("component").alias("target")).join(shape, "target").select(
+        "set_id", "target", F.col("target").alias("component"), each("parts").alias("part"), dealt("blocks").alias("block")
+    )
+    place = ["target", "part", "block"]
+    return (
+        hosts.union(visitors.select(hosts.columns)).join(contents, "set_id").repartition(*place)
+        .sortWithinPartitions(*place, F.col("component") != F.col("target"))
+        .mapInPandas(_compare, "a long, b long").distinct()
+    )
 
-        return pd.Series([enough(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
 
-    sides = [contents.select(*[F.col(c).alias(f"{c}_{s}") for c in contents.columns]) for s in "ab"]
-    enough = F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("needed_a", "needed_b")
-    return (
-        pairs.join(sides[0], F.col("a") == F.col("set_id_a")).join(sides[1], F.col("b") == F.col("set_id_b"))
-        .filter(enough).filter(similar("content_a", "content_b")).select("a", "b")
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between visitors and the sets of their block, whose rows come first."""
+    place, hosts, index = None, [], None
+    for batch in batches:
+        links = []
+        for row in batch.itertuples(index=False):
+            tokens = np.frombuffer(row.content, dtype=np.uint64)
+            if place != (row.target, row.part, row.block):
+                place, hosts, index = (row.target, row.part, row.block), [], None
+            if row.component == row.target:
+                hosts.append((tokens, row.prefix, row.needed))
+            elif hosts:
+                if index is None:
+                    owners = np.repeat(np.arange(len(hosts)), [h[1] for h in hosts])
+                    index = np.concatenate([h[0][: h[1]] for h in hosts]), owners, np.array([h[2] for h in hosts])
+                shared = np.bincount(index[1][np.isin(index[0], tokens[: row.prefix])], minlength=len(hosts))
+                likely = np.flatnonzero(shared >= np.minimum(index[2], row.needed))
+                # The hosts are joined already, so one link is as good as many.
+                if any(_similar(tokens, hosts[i][0]) for i in likely[np.argsort(-shared[likely])]):
+                    links.append((row.component, row.target))
+        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    if 100 * min(len(a), len(b)) < PERCENT * max(len(a), len(b)):
+        return False
+    both = np.sort(np.concatenate([a, b]))
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= PERCENT * (len(both) - common)
+
+
+def _merge(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` after the links between its components."""
+    joined = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("onward"))
+    merged = materialize(
+        found.join(joined, "component", "left").select("set_id", F.coalesce("onward", "component").alias("component")), "merged"
     )
+    sizes = merged.groupBy("component").agg(F.count("*").alias("members"))
+    return materialize(merged.join(sizes, "component").select("set_id", "component", "members"), "components")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
