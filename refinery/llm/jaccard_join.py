@@ -211,7 +211,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
         shared.withColumn("held", F.count("*").over(own)).withColumn("spare", F.col("held") - k)
         .withColumn("place", F.row_number().over(own.orderBy("sets", "shingle")))
         .filter("place <= spare + 1")
-        .select("shingle", "set_id", "size", ((F.col("held") - F.col("needed")) / F.col("size")).alias("common")),
+        .select("shingle", "set_id", ((F.col("held") - F.col("needed")) / F.col("size")).alias("common")),
         "rare-shingles",
     )
     found = materialize(
@@ -220,9 +220,10 @@ def link_documents(documents: DataFrame) -> DataFrame:
     )
     contents = _contents(documents, sets, found, frequencies)
     # Groups of near copies grow around their most ordinary member, then around the
-    # largest component; only what is still apart meets every other component.
-    for largest_only in (True, True, False):
-        links = materialize(_linked(_meetings(rare, found, largest_only), found, contents), "links")
+    # largest component.  Sets that are still apart and share a rare shingle are
+    # guests of the same component in the last pass, where they meet each other.
+    for visitors_too in (False, True):
+        links = materialize(_linked(_meetings(rare, found), found, contents, visitors_too), "links")
         found = _merge(found, links)
 
     named = sets.join(found.drop("members"), "set_id", "left").withColumn(
@@ -269,75 +270,102 @@ def _contents(documents: DataFrame, sets: DataFrame, hopeful: DataFrame, frequen
     )
 
 
-def _meetings(rare: DataFrame, found: DataFrame, largest_only: bool) -> DataFrame:
-    """Sets and the other components (``target``) that hold one of their rare shingles.
+def _meetings(rare: DataFrame, found: DataFrame) -> DataFrame:
+    """Sets and the components (``target``) that they visit, one for each of their rare shingles.
 
-    With ``largest_only`` a set meets one component for each shingle: the
-    largest, or of equal ones that with the most shingles in common with others.
-    Otherwise sets of the smaller component meet the larger one.
+    All sets with a shingle visit the largest component that holds it, or of
+    equal ones that with the most shingles in common with others.  So there are
+    never more visits than rare shingles.
     """
     placed = rare.join(found, "set_id")
     held = placed.groupBy("shingle", F.col("component").alias("target")).agg(
-        F.first("members").alias("target_members"), F.max("common").alias("target_common"),
-        F.min("size").alias("smallest"), F.max("size").alias("largest"),
+        F.first("members").alias("members"), F.max("common").alias("common")
     )
-    if largest_only:
-        rank = F.struct("target_members", "target_common", "target")
-        held = held.groupBy("shingle").agg(F.max_by(F.struct(*held.columns[1:]), rank).alias("best")).select("shingle", "best.*")
-        other = F.col("component") != F.col("target")
-    else:
-        other = F.struct("members", "component") < F.struct("target_members", "target")
-    fits = (100 * F.col("largest") >= PERCENT * F.col("size")) & (100 * F.col("size") >= PERCENT * F.col("smallest"))
-    return placed.join(held, "shingle").filter(other & fits).select("set_id", "component", "target").distinct()
+    best = held.groupBy("shingle").agg(F.max_by("target", F.struct("members", "common", "target")).alias("target"))
+    return placed.join(best, "shingle").filter("component != target").select("set_id", "component", "target").distinct()
 
 
-def _linked(meetings: DataFrame, found: DataFrame, contents: DataFrame) -> DataFrame:
+def _linked(meetings: DataFrame, found: DataFrame, contents: DataFrame, visitors_too: bool) -> DataFrame:
     """Pairs of components ``a``, ``b`` of which a set of one links to a set of the other.
 
     The target's sets are dealt to blocks, and a visiting set goes to each
     block once, not once for each pair.  Targets with very many visitors get
-    several copies of their blocks, so that no task receives them all.
+    several copies of their blocks, so that no task receives them all.  With
+    ``visitors_too`` the visitors of a target are dealt to its blocks as well,
+    so they also meet each other.
     """
     visits = materialize(meetings, "meetings")
+    hosts = found.select("set_id", "component", F.col("component").alias("target")).join(
+        visits.select("target").distinct(), "target", "left_semi"
+    )
+    if visitors_too:
+        hosts = hosts.unionByName(visits)
     shape = visits.groupBy("target").agg(F.ceil(F.count("*") / VISITORS).cast("int").alias("parts")).join(
-        found.groupBy(F.col("component").alias("target")).agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("blocks")), "target"
+        hosts.groupBy("target").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("blocks")), "target"
     )
     dealt = lambda among: F.pmod(F.xxhash64("set_id"), F.col(among)).cast("int")
     each = lambda among: F.explode(F.sequence(F.lit(0), F.col(among) - 1))
-    visitors = visits.join(shape, "target").select(
-        "set_id", "target", "component", dealt("parts").alias("part"), each("blocks").alias("block")
+    columns = ["set_id", "target", "component"]
+    settled = hosts.join(shape, "target").select(
+        *columns, each("parts").alias("part"), dealt("blocks").alias("block"), F.lit(False).alias("visits")
     )
-    hosts = found.select("set_id", F.col("component").alias("target")).join(shape, "target").select(
-        "set_id", "target", F.col("target").alias("component"), each("parts").alias("part"), dealt("blocks").alias("block")
+    arriving = visits.join(shape, "target").select(
+        *columns, dealt("parts").alias("part"), each("blocks").alias("block"), F.lit(True).alias("visits")
     )
     place = ["target", "part", "block"]
     return (
-        hosts.union(visitors.select(hosts.columns)).join(contents, "set_id").repartition(*place)
-        .sortWithinPartitions(*place, F.col("component") != F.col("target"))
-        .mapInPandas(_compare, "a long, b long").distinct()
+        settled.union(arriving).join(contents, "set_id").repartition(*place)
+        .sortWithinPartitions(*place, "visits").mapInPandas(_compare, "a long, b long").distinct()
     )
 
 
+class Block:
+    """Sets that visitors are compared with, found through the shingles of their prefixes."""
+
+    def __init__(self) -> None:
+        self.sets, self.prefixes, self.needed, self.components = [], [], [], []
+        self.index: tuple[np.ndarray, np.ndarray] | None = None
+
+    def add(self, tokens: np.ndarray, prefix: int, needed: int, component: int) -> None:
+        self.sets.append(tokens)
+        self.prefixes.append(tokens[:prefix])
+        self.needed.append(needed)
+        self.components.append(component)
+
+    def linked(self, tokens: np.ndarray, prefix: int, needed: int, component: int) -> set[int]:
+        """Other components with a set that links to the visitor's."""
+        if self.index is None:
+            found = np.concatenate(self.prefixes)
+            order = found.argsort()
+            owners = np.repeat(np.arange(len(self.sets)), [len(p) for p in self.prefixes])
+            self.index = found[order], owners[order]
+        keys, owners = self.index
+        first = np.searchsorted(keys, tokens[:prefix])
+        times = np.searchsorted(keys, tokens[:prefix], side="right") - first
+        at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+        shared = np.bincount(owners[at], minlength=len(self.sets))
+        likely = np.flatnonzero(shared >= np.minimum(self.needed, needed))
+        links = {component}
+        for i in likely[np.argsort(-shared[likely])]:
+            # A component is joined already, so one link to it is as good as many.
+            if self.components[i] not in links and _similar(tokens, self.sets[i]):
+                links.add(self.components[i])
+        return links - {component}
+
+
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links between visitors and the sets of their block, whose rows come first."""
-    place, hosts, index = None, [], None
+    place, block = None, Block()
     for batch in batches:
         links = []
         for row in batch.itertuples(index=False):
-            tokens = np.frombuffer(row.content, dtype=np.uint64)
+            entry = np.frombuffer(row.content, dtype=np.uint64), row.prefix, row.needed, row.component
             if place != (row.target, row.part, row.block):
-                place, hosts, index = (row.target, row.part, row.block), [], None
-            if row.component == row.target:
-                hosts.append((tokens, row.prefix, row.needed))
-            elif hosts:
-                if index is None:
-                    owners = np.repeat(np.arange(len(hosts)), [h[1] for h in hosts])
-                    index = np.concatenate([h[0][: h[1]] for h in hosts]), owners, np.array([h[2] for h in hosts])
-                shared = np.bincount(index[1][np.isin(index[0], tokens[: row.prefix])], minlength=len(hosts))
-                likely = np.flatnonzero(shared >= np.minimum(index[2], row.needed))
-                # The hosts are joined already, so one link is as good as many.
-                if any(_similar(tokens, hosts[i][0]) for i in likely[np.argsort(-shared[likely])]):
-                    links.append((row.component, row.target))
+                place, block = (row.target, row.part, row.block), Block()
+            if not row.visits:
+                block.add(*entry)
+            elif block.sets:
+                links += [(row.component, other) for other in block.linked(*entry)]
         yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
