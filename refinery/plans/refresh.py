@@ -36,6 +36,7 @@ from refinery.sources.tables import (
 )
 
 COUNTS_SCHEMA = "table_name string, n_rows long"
+REPORT_SCHEMA = "table_name string, rows_in long, rows_out long"
 
 
 class Namespace:
@@ -89,41 +90,68 @@ def ingest_bronze(ns: Namespace, landed: dict[str, DataFrame], as_of=None,
     return ns.write_all(frames)
 
 
-def transform_silver(ns: Namespace, as_of=None) -> dict[str, int]:
-    """Build and write the five silver tables from this namespace's bronze tables.
+# How each silver and gold table is built, and from which stored tables.
+DERIVED = {
+    "silver_customers": (silver.silver_customers, ["bronze_customers"]),
+    "silver_products": (silver.silver_products, ["bronze_products"]),
+    "silver_orders": (silver.silver_orders, ["bronze_orders", "silver_customers"]),
+    "silver_order_items": (silver.silver_order_items, ["bronze_order_items", "silver_orders", "silver_products"]),
+    "silver_quarantine": (silver.silver_quarantine, [
+        "bronze_orders", "bronze_order_items", "silver_customers", "silver_orders", "silver_products"]),
+    "gold_daily_sales": (gold.gold_daily_sales, ["silver_orders", "silver_order_items"]),
+    "gold_product_sales": (gold.gold_product_sales, ["silver_order_items", "silver_products"]),
+    "gold_customer_sales": (gold.gold_customer_sales, ["silver_orders", "silver_order_items", "silver_customers"]),
+}
+# Tables of one step do not depend on each other and are written together.
+STEPS = [
+    ["silver_customers", "silver_products"], ["silver_orders"], ["silver_order_items", "silver_quarantine"], GOLD_TABLES,
+]
 
-    Order: customers and products together, then orders (checked against the
-    written customers), then lines and the quarantine log together, both
-    checked against the same written parents.
-    """
+
+def build_tables(ns: Namespace, tables: list[str], as_of=None) -> dict[str, int]:
+    """Build and write silver and gold ``tables`` from this namespace's stored tables; rows written per table."""
     when = run_time(as_of)
     counts = {}
-    b_customers, b_products = ns.read("bronze_customers"), ns.read("bronze_products")
-    b_orders, b_items = ns.read("bronze_orders"), ns.read("bronze_order_items")
-    counts.update(ns.write_all({
-        "silver_customers": silver.silver_customers(b_customers, when),
-        "silver_products": silver.silver_products(b_products, when),
-    }))
-    customers, products = ns.read("silver_customers"), ns.read("silver_products")
-    counts["silver_orders"] = ns.write(silver.silver_orders(b_orders, customers, when), "silver_orders")
-    orders = ns.read("silver_orders")
-    counts.update(ns.write_all({
-        "silver_order_items": silver.silver_order_items(b_items, orders, products, when),
-        "silver_quarantine": silver.silver_quarantine(b_orders, b_items, customers, orders, products, when),
-    }))
+    for step in STEPS:
+        frames = {}
+        for table in step:
+            if table in tables:
+                build, parents = DERIVED[table]
+                frames[table] = build(*[ns.read(p) for p in parents], when)
+        if frames:
+            counts.update(ns.write_all(frames))
     return counts
 
 
-def build_gold(ns: Namespace, as_of=None) -> dict[str, int]:
-    """Build and write the three gold tables from this namespace's silver tables."""
+def report_load(ns: Namespace, counts: dict[str, int]) -> None:
+    """Replace the table ``load_report``: rows in and out of every table written by a run.
+
+    ``rows_in`` counts the bronze rows that a silver table was built from and
+    is NULL for the other layers.
+    """
+    def rows_in(table: str) -> int | None:
+        bronze = [p for p in DERIVED.get(table, (None, []))[1] if p in BRONZE_TABLES]
+        return sum(counts[p] if p in counts else ns.read(p).count() for p in bronze) if bronze else None
+
+    rows = [(table, rows_in(table), n) for table, n in counts.items()]
+    report = ns.spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1)
+    table_overwrite(report, ns.catalog, ns.schema, "load_report", location=ns.location)
+
+
+def load_table(
+    spark: SparkSession, landed: dict[str, DataFrame], table: str, catalog: str | None, schema: str,
+    location: str | None = None, as_of=None,
+) -> DataFrame:
+    """Write ``table`` and every table it is built from, replacing them; returns the table read back."""
+    needed = [table]
+    for name in needed:
+        needed += [p for p in DERIVED.get(name, (None, []))[1] if p not in needed]
     when = run_time(as_of)
-    orders, items = ns.read("silver_orders"), ns.read("silver_order_items")
-    products, customers = ns.read("silver_products"), ns.read("silver_customers")
-    return ns.write_all({
-        "gold_daily_sales": gold.gold_daily_sales(orders, items, when),
-        "gold_product_sales": gold.gold_product_sales(items, products, when),
-        "gold_customer_sales": gold.gold_customer_sales(orders, items, customers, when),
-    })
+    ns = Namespace(spark, catalog, schema, location)
+    counts = ingest_bronze(ns, landed, when, [e for e in ENTITIES if f"bronze_{e}" in needed])
+    counts.update(build_tables(ns, needed, when))
+    report_load(ns, counts)
+    return ns.read(table)
 
 
 def full_refresh(
@@ -143,8 +171,8 @@ def full_refresh(
     when = run_time(as_of)
     ns = Namespace(spark, catalog, schema, location)
     counts = ingest_bronze(ns, landed, when)
-    counts.update(transform_silver(ns, when))
-    counts.update(build_gold(ns, when))
+    counts.update(build_tables(ns, SILVER_TABLES + GOLD_TABLES, when))
+    report_load(ns, counts)
     return counts_frame(spark, {t: counts[t] for t in ALL_TABLES})
 
 
@@ -160,7 +188,8 @@ def full_refresh_from_folder(
 def silver_transform(spark: SparkSession, catalog: str | None, schema: str, as_of=None) -> DataFrame:
     """Run the silver step on a namespace whose bronze tables exist; rows per silver table."""
     ns = Namespace(spark, catalog, schema)
-    counts = transform_silver(ns, as_of)
+    counts = build_tables(ns, SILVER_TABLES, as_of)
+    report_load(ns, counts)
     return counts_frame(spark, {t: counts[t] for t in SILVER_TABLES})
 
 
@@ -191,7 +220,7 @@ def landing_setup(
 
 
 __all__ = [
-    "BRONZE_TABLES", "GOLD_TABLES", "SILVER_TABLES", "Namespace", "build_gold", "counts_frame",
-    "full_refresh", "full_refresh_from_folder", "ingest_bronze", "landing_setup", "silver_transform",
-    "stage_counts_from_tables", "transform_silver",
+    "BRONZE_TABLES", "GOLD_TABLES", "SILVER_TABLES", "Namespace", "build_tables", "counts_frame",
+    "full_refresh", "full_refresh_from_folder", "ingest_bronze", "landing_setup", "load_table", "report_load",
+    "silver_transform", "stage_counts_from_tables",
 ]
