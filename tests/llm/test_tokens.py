@@ -90,3 +90,18 @@ def test_neighbours_come_by_shared_rare_tokens():
     assert index.neighbours(documents[0], unused).tolist()[:2] == [2, 4]
     order = [p[0] for p in packing.pack(documents, window=100)]
     assert order[:3] == [0, 2, 4]
+
+
+def test_windows_are_filled_from_the_whole_corpus(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 40)
+    rng, subjects = random.Random(5), 60
+    words = [w.lower() for w in Tokenizer.from_file(_path(WORD_VOCABULARY)).get_vocab() if w.isascii() and w.isalpha()]
+    words = sorted(set(words))
+    own = [rng.sample(words, 12) for _ in range(subjects)]
+    texts = [" ".join(rng.choices(own[i % subjects], k=15) + rng.choices(words[:50], k=5)) for i in range(subjects * 20)]
+    docs = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(texts)], SCHEMA)
+    windows = {}
+    for p in packing.pack_documents(docs, _path(WORD_VOCABULARY), window=128).collect():
+        windows.setdefault(p["sequence_id"], []).append((p["offset"], p["doc_id"] % subjects))
+    alike = [subject == min(w)[1] for w in windows.values() for _, subject in sorted(w)[1:]]
+    assert sum(alike) > 0.7 * len(alike)
