@@ -33,11 +33,12 @@ def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def sample_vectors(vectors: DataFrame, rows: int) -> np.ndarray:
-    """At most ``rows`` vectors, spread over the table by their ids' hashes."""
-    total = vectors.count()
-    share = min(1.0, 1.1 * rows / max(total, 1))
-    picked = vectors.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = picked.limit(rows).collect()
+    """At most ``rows`` vectors, spread over the table by their ids' hashes; none only if there are none."""
+    total, grain = vectors.count(), 1 << 40
+    share = min(grain, int(1.1 * grain * rows / max(total, 1)) + 1)
+    found = vectors.filter(F.pmod(F.xxhash64("vec_id"), F.lit(grain)) < share).limit(rows).collect()
+    if total and not found:  # a few ids that repeat very often can all be missed
+        found = vectors.limit(rows).collect()
     return np.array([r["vector"] for r in sorted(found)], dtype=np.float64)
 
 

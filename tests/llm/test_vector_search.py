@@ -61,3 +61,9 @@ def test_tiny_and_empty_tables(spark, search):
     assert sorted((r["query_id"], r["rank"]) for r in got) == [(0, 1), (0, 2)]
     assert search(spark.createDataFrame([], SCHEMA)).count() == 0
     assert search(spark.createDataFrame(rows[:1], SCHEMA)).count() == 0
+
+
+def test_samples_of_very_large_tables_are_not_empty(spark, monkeypatch):
+    vectors = vector_blocks.usable_vectors(_table(spark)[1], "vec_id", "embedding")
+    monkeypatch.setattr(type(vectors), "count", lambda self: 10_000_000_000)
+    assert len(vector_blocks.sample_vectors(vectors, 2000))
