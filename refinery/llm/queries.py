@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm import (
-    bpe, chat, hamming_search, jaccard_join, language_id, packing, pivot_search, quality, secrets, sharding,
+    best_two_fit, bpe, centroids, chat, hamming_search, hard_negatives, jaccard_join, language_id, packing, pivot_search,
+    quality, secrets, sharding,
 )
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -80,3 +81,22 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of documents, from an exact Jaccard join on word shingles."""
     return jaccard_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector by exact k-means, with the inertia of its cluster and of all."""
+    assigned, clusters = centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    inertia = clusters.agg(F.sum("inertia").alias("inertia"))
+    about = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), digest.alias("centroid_sha256"))
+    return assigned.join(F.broadcast(about.crossJoin(inertia)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def tight_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Documents packed into as few sequences of 2048 tokens as the best-two-fit rule needs."""
+    path = vocabulary_path(WORD_VOCABULARY, tokenizers)
+    return best_two_fit.pack_tightly(_table(spark, folder, "documents"), path).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

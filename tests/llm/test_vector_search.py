@@ -67,3 +67,14 @@ def test_samples_of_very_large_tables_are_not_empty(spark, monkeypatch):
     vectors = vector_blocks.usable_vectors(_table(spark)[1], "vec_id", "embedding")
     monkeypatch.setattr(type(vectors), "count", lambda self: 10_000_000_000)
     assert len(vector_blocks.sample_vectors(vectors, 2000))
+
+
+@pytest.mark.parametrize("search, k", [(hamming_search.nearest_neighbours, 10), (pivot_search.highest_products, 5)])
+def test_repeated_ids_are_searched_and_found_once(spark, search, k):
+    x, _ = _table(spark, n=400)
+    once = [(i, v, "x", 1) for i, v in enumerate(x.tolist())]
+    repeats = once[:150] + [(3, [99.0] * x.shape[1], "x", 1)]
+    got = search(spark.createDataFrame(once + repeats, SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, search(spark.createDataFrame(once, SCHEMA)).collect()))
+    for query in {r["query_id"] for r in got}:
+        assert len({r["vec_id"] for r in got if r["query_id"] == query}) == k
