@@ -53,6 +53,6 @@ def test_orphans_with_and_without_null_keys(spark):
 def test_cluster_sizing_grows_with_the_input():
     small, large = cluster_conf(10 * 2**30), cluster_conf(100 * 2**40)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(large["spark.sql.shuffle.partitions"]) == min(200_000, 100 * 2**40 // (512 * 2**20))
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (512 * 2**20)
     assert int(cluster_conf(20 * 2**40)["spark.sql.shuffle.partitions"]) == 20 * 2**40 // (512 * 2**20)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
