@@ -18,7 +18,6 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -61,40 +60,33 @@ def fill(left: np.ndarray, window: int) -> dict[int, int]:
     return {size: n for size, n in filling.items() if n}
 
 
-class Layout(NamedTuple):
-    """Where the documents go that are numbered by length, and those of one length in turn.
+class Places(NamedTuple):
+    """Where documents of one length go: those numbered from ``first`` to before ``last``.
 
-    Entry ``i`` holds for the numbers from ``numbers[i]`` on: ``each[i]`` of
-    them, of ``sizes[i]`` tokens, go into each sequence from ``sequences[i]``
-    on, the first at ``offsets[i]``.
+    ``each`` of them go into every sequence from ``sequence`` on, the first at ``at``.
     """
 
-    numbers: np.ndarray
-    each: np.ndarray
-    sizes: np.ndarray
-    sequences: np.ndarray
-    offsets: np.ndarray
+    length: int
+    first: int
+    last: int
+    each: int
+    sequence: int
+    at: int
 
-    def place(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sequence and offset of numbered documents."""
-        entry = np.searchsorted(self.numbers, numbers, side="right") - 1
-        turn, within = np.divmod(numbers - self.numbers[entry], self.each[entry])
-        return self.sequences[entry] + turn, self.offsets[entry] + within * self.sizes[entry]
 
-
-def plan(counts: np.ndarray, window: int = WINDOW) -> Layout:
-    """The layout of ``counts[n]`` documents of each length ``n`` from 1 to ``window``."""
-    left, following, sequence, entries = counts.copy(), np.cumsum(counts) - counts, 0, []
+def plan(counts: np.ndarray, window: int = WINDOW) -> list[Places]:
+    """Places for ``counts[n]`` documents of each length ``n`` from 1 to ``window``."""
+    left, sequence, places = counts.copy(), 0, []
     while left.any():
-        filling, offset = fill(left, window), 0
+        filling, at = fill(left, window), 0
         times = min(int(left[size]) // n for size, n in filling.items())
         for size, n in filling.items():
-            entries.append((int(following[size]), n, size, sequence, offset))
-            offset += n * size
-            following[size] += n * times
+            first = int(counts[size] - left[size])
+            places.append(Places(size, first, first + n * times, n, sequence, at))
+            at += n * size
             left[size] -= n * times
         sequence += times
-    return Layout(*np.array(sorted(entries), dtype=np.int64).reshape(-1, 5).T)
+    return places
 
 
 @cache
@@ -147,15 +139,16 @@ def pack_tightly(documents: DataFrame, vocabulary_path: str, window: int = WINDO
     counts = np.zeros(window + 1, dtype=np.int64)
     for length, n in held.groupBy("length").agg(F.sum("n")).collect():
         counts[length] = n
-    shared = documents.sparkSession.sparkContext.broadcast((np.cumsum(counts) - counts, plan(counts, window)))
-
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, turn: pd.Series) -> pd.DataFrame:
-        shorter, layout = shared.value
-        sequence, offset = layout.place(shorter[length.to_numpy()] + turn.to_numpy())
-        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
-
+    places = documents.sparkSession.createDataFrame(
+        plan(counts, window), "length long, first long, last long, each long, sequence long, at long"
+    )
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = held.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    placed = pieces.join(before, ["length", "part"]).withColumn("at", place("length", F.col("before") + F.col("nth")))
-    return placed.select("doc_id", "piece", "start", "length", "ids", "at.sequence_id", "at.offset")
+    held = held.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    # There are few places, whatever the number of documents; each part needs those that its numbers reach.
+    reached = held.join(F.broadcast(places), "length").filter("first < before + n and last > before")
+    turn = F.col("before") + F.col("nth") - F.col("first")
+    placed = pieces.join(reached.hint("shuffle_hash"), ["length", "part"]).filter((turn >= 0) & (turn < F.col("last") - F.col("first")))
+    return placed.select(
+        "doc_id", "piece", "start", "length", "ids", (F.col("sequence") + F.floor(turn / F.col("each"))).alias("sequence_id"),
+        (F.col("at") + turn % F.col("each") * F.col("length")).alias("offset"),
+    )

@@ -24,16 +24,19 @@ def _one_by_one(counts, window):
 
 
 @pytest.mark.parametrize("seed", range(6))
-def test_layout_places_every_document_as_packing_one_by_one(seed):
+def test_plan_places_every_document_as_packing_one_by_one(seed):
     rng, window = np.random.default_rng(seed), 50
     counts = np.bincount(np.minimum(rng.geometric(0.08, size=700), window), minlength=window + 1)
-    layout = best_two_fit.plan(counts, window)
-    sizes = np.repeat(np.arange(window + 1), counts)
-    sequence, offset = layout.place(np.arange(len(sizes)))
-    held = {}
-    for s, o, n in sorted(zip(sequence.tolist(), offset.tolist(), sizes.tolist(), strict=True)):
-        assert o == sum(held.setdefault(s, []))
-        held[s].append(n)
+    held, following = {}, np.zeros(window + 1, dtype=np.int64)
+    for p in best_two_fit.plan(counts, window):
+        assert p.first == following[p.length]
+        following[p.length] = p.last
+        for i in range(p.last - p.first):
+            held.setdefault(p.sequence + i // p.each, []).append((p.at + i % p.each * p.length, p.length))
+    assert (following == counts).all()
+    for filling in held.values():
+        assert [at for at, _ in sorted(filling)] == [sum(n for _, n in sorted(filling)[:i]) for i in range(len(filling))]
+    held = {s: [n for _, n in filling] for s, filling in held.items()}
     assert max(map(sum, held.values())) <= window
     assert sorted(map(sorted, held.values())) == sorted(_one_by_one(counts, window))
 
