@@ -168,12 +168,17 @@ def full_refresh(
     its landed rows (see :func:`refinery.plans.retail.read_landed_tables`).
     One audit time stamps every table of the run.
     """
+    counts = rebuild(Namespace(spark, catalog, schema, location), landed, as_of)
+    return counts_frame(spark, {t: counts[t] for t in ALL_TABLES})
+
+
+def rebuild(ns: Namespace, landed: dict[str, DataFrame], as_of=None) -> dict[str, int]:
+    """Write all twelve tables of a namespace from the landed rows; rows written per table."""
     when = run_time(as_of)
-    ns = Namespace(spark, catalog, schema, location)
     counts = ingest_bronze(ns, landed, when)
     counts.update(build_tables(ns, SILVER_TABLES + GOLD_TABLES, when))
     report_load(ns, counts)
-    return counts_frame(spark, {t: counts[t] for t in ALL_TABLES})
+    return counts
 
 
 def full_refresh_from_folder(
@@ -221,6 +226,6 @@ def landing_setup(
 
 __all__ = [
     "BRONZE_TABLES", "GOLD_TABLES", "SILVER_TABLES", "Namespace", "build_tables", "counts_frame",
-    "full_refresh", "full_refresh_from_folder", "ingest_bronze", "landing_setup", "load_table", "report_load",
-    "silver_transform", "stage_counts_from_tables",
+    "full_refresh", "full_refresh_from_folder", "ingest_bronze", "landing_setup", "load_table", "rebuild",
+    "report_load", "silver_transform", "stage_counts_from_tables",
 ]

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from refinery.sources.csv_records import read_csv_records
+
 
 def csv_ingest(
     spark: SparkSession,
@@ -49,7 +50,8 @@ def read_landed(
     """Read one landed file (or folder of files) as all-text fields plus ``landed_at``.
 
     For CSV landings the text has no ``landed_at`` field: it is the time the
-    file landed, taken from the file's metadata.  Tables that already carry a
+    file landed, taken from the file's metadata, and each file's own header
+    places its fields.  Tables that already carry a
     ``landed_at`` column (such as Parquet landings) keep theirs, read as an
     instant (UTC-adjusted timestamp).  Only the named fields are selected, so a
     columnar scan reads nothing else.
@@ -57,8 +59,7 @@ def read_landed(
     from refinery.plans.schemas import text_schema
 
     if fmt == "csv":
-        df = csv_ingest(spark, path, schema=text_schema(fields, with_landed_at=False))
-        return df.select(*fields, F.col("_metadata.file_modification_time").alias("landed_at"))
+        return read_csv_records(spark, path, fields).drop("malformed")
     # The declared text schema spares a footer-reading job per table and reads
     # every field as text whatever the writer's types were.
     return spark.read.format(fmt).schema(text_schema(fields)).load(path).select(*fields, "landed_at")

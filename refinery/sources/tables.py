@@ -12,6 +12,7 @@ recovery, since every table is rebuilt from its inputs.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +50,7 @@ def namespace_location(spark: SparkSession, catalog: str | None, schema: str) ->
 
 def table_overwrite(
     df: DataFrame, catalog: str | None, schema: str, table: str, fmt: str = "parquet",
-    location: str | None = None,
+    location: str | None = None, partition_by: Sequence[str] = (),
 ) -> str:
     """Create or fully replace ``catalog.schema.table`` with ``df``; returns the table name.
 
@@ -58,10 +59,19 @@ def table_overwrite(
     spark = df.sparkSession
     name = qualified(catalog, schema, table)
     path = (location or namespace_location(spark, catalog, schema)) + "/" + table
-    df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
+    df.write.mode("overwrite").format(fmt).option("path", path).partitionBy(*partition_by).saveAsTable(name)
     return name
 
 
+def point_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make the table ``name`` (qualified and quoted) read the Parquet files at ``path``."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {name}")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+
+
 def table_scan(spark: SparkSession, catalog: str | None, schema: str, table: str) -> DataFrame:
     """Read a table by its qualified name."""
     return spark.table(qualified(catalog, schema, table))
