@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.plans import gold, silver
+from refinery.plans import gold, history, silver
 from refinery.plans.bronze import bronze_table
 from refinery.plans.retail import (
     ALL_TABLES,
@@ -31,6 +31,8 @@ from refinery.sources.tables import (
     ensure_folder,
     ensure_namespace,
     namespace_location,
+    point_table,
+    qualified,
     table_overwrite,
     table_scan,
 )
@@ -94,6 +96,7 @@ def ingest_bronze(ns: Namespace, landed: dict[str, DataFrame], as_of=None,
 DERIVED = {
     "silver_customers": (silver.silver_customers, ["bronze_customers"]),
     "silver_products": (silver.silver_products, ["bronze_products"]),
+    "customer_history": (lambda customers, _: history.customer_history(customers), ["bronze_customers"]),
     "silver_orders": (silver.silver_orders, ["bronze_orders", "silver_customers"]),
     "silver_order_items": (silver.silver_order_items, ["bronze_order_items", "silver_orders", "silver_products"]),
     "silver_quarantine": (silver.silver_quarantine, [
@@ -104,7 +107,7 @@ DERIVED = {
 }
 # Tables of one step do not depend on each other and are written together.
 STEPS = [
-    ["silver_customers", "silver_products"], ["silver_orders"], ["silver_order_items", "silver_quarantine"], GOLD_TABLES,
+    ["silver_customers", "silver_products", "customer_history"], ["silver_orders"], ["silver_order_items", "silver_quarantine"], GOLD_TABLES,
 ]
 
 
@@ -123,18 +126,22 @@ def build_tables(ns: Namespace, tables: list[str], as_of=None) -> dict[str, int]
     return counts
 
 
-def report_load(ns: Namespace, counts: dict[str, int]) -> None:
-    """Replace the table ``load_report``: rows in and out of every table written by a run.
+def rows_in_and_out(ns: Namespace, counts: dict[str, int]) -> list[tuple[str, int | None, int]]:
+    """Every table written by a run with its rows in and out.
 
-    ``rows_in`` counts the bronze rows that a silver table was built from and
-    is NULL for the other layers.
+    The rows in are the bronze rows that a silver table was built from; the
+    other layers have None.
     """
     def rows_in(table: str) -> int | None:
         bronze = [p for p in DERIVED.get(table, (None, []))[1] if p in BRONZE_TABLES]
         return sum(counts[p] if p in counts else ns.read(p).count() for p in bronze) if bronze else None
 
-    rows = [(table, rows_in(table), n) for table, n in counts.items()]
-    report = ns.spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1)
+    return [(table, rows_in(table), n) for table, n in counts.items()]
+
+
+def report_load(ns: Namespace, counts: dict[str, int]) -> None:
+    """Replace the table ``load_report``: rows in and out of every table written by a run."""
+    report = ns.spark.createDataFrame(rows_in_and_out(ns, counts), REPORT_SCHEMA).coalesce(1)
     table_overwrite(report, ns.catalog, ns.schema, "load_report", location=ns.location)
 
 
@@ -198,6 +205,22 @@ def silver_transform(spark: SparkSession, catalog: str | None, schema: str, as_o
     return counts_frame(spark, {t: counts[t] for t in SILVER_TABLES})
 
 
+def logged_silver_transform(spark: SparkSession, catalog: str | None, schema: str, as_of=None) -> DataFrame:
+    """:func:`silver_transform`, with its rows in and out added to the table ``cleaning_run_log``.
+
+    Returns this run's five rows.  The log's files outlive the session, so a
+    catalog that has forgotten the table finds all earlier runs again.
+    """
+    ns, when = Namespace(spark, catalog, schema), run_time(as_of)
+    counts = build_tables(ns, SILVER_TABLES, when)
+    rows = [(*row, when) for row in rows_in_and_out(ns, counts)]
+    run = spark.createDataFrame(rows, f"{REPORT_SCHEMA}, run_at timestamp")
+    path = f"{ns.location}/cleaning_run_log"
+    run.coalesce(1).write.mode("append").parquet(path)
+    point_table(spark, qualified(catalog, schema, "cleaning_run_log"), path)
+    return run
+
+
 def stage_counts_from_tables(spark: SparkSession, catalog: str | None, schema: str) -> DataFrame:
     """Row count of every table present in the namespace, read from the stored tables."""
     ns = Namespace(spark, catalog, schema)
@@ -226,6 +249,6 @@ def landing_setup(
 
 __all__ = [
     "BRONZE_TABLES", "GOLD_TABLES", "SILVER_TABLES", "Namespace", "build_tables", "counts_frame",
-    "full_refresh", "full_refresh_from_folder", "ingest_bronze", "landing_setup", "load_table", "rebuild",
-    "report_load", "silver_transform", "stage_counts_from_tables",
+    "full_refresh", "full_refresh_from_folder", "ingest_bronze", "landing_setup", "load_table",
+    "logged_silver_transform", "rebuild", "report_load", "rows_in_and_out", "silver_transform", "stage_counts_from_tables",
 ]

@@ -86,10 +86,9 @@ def _carried(df: DataFrame) -> list:
     return [F.col(c) for c in ("landed_at", "ingestion_timestamp") if c in df.columns]
 
 
-def silver_customers(bronze: DataFrame, as_of=None) -> DataFrame:
-    """Deduplicated, cleaned customers; a bad attribute never drops the row."""
-    survivors = dedupe_customers(bronze)
-    cleaned = survivors.select(
+def clean_customers(rows: DataFrame) -> DataFrame:
+    """Raw customer rows with every attribute cleaned."""
+    return rows.select(
         "customer_id",
         C.clean_customer_name("customer_name").alias("customer_name"),
         C.clean_email("email").alias("email"),
@@ -98,9 +97,13 @@ def silver_customers(bronze: DataFrame, as_of=None) -> DataFrame:
         C.clean_country("country").alias("country"),
         C.clean_signup_date("signup_date").alias("signup_date"),
         C.clean_age("age").alias("age"),
-        *_carried(survivors),
+        *_carried(rows),
     )
-    return audit_stamp(cleaned, "silver_timestamp", as_of)
+
+
+def silver_customers(bronze: DataFrame, as_of=None) -> DataFrame:
+    """Deduplicated, cleaned customers; a bad attribute never drops the row."""
+    return audit_stamp(clean_customers(dedupe_customers(bronze)), "silver_timestamp", as_of)
 
 
 def silver_products(bronze: DataFrame, as_of=None) -> DataFrame:

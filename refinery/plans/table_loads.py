@@ -4,6 +4,8 @@ Each function takes the session and a folder with the four landed tables.  It
 replaces the table, and all that it is built from, in ``schema`` and notes the
 rows in and out in that schema's ``load_report``.  Without a ``schema`` a new one
 is made in the session's warehouse, so that runs leave each other alone.
+
+The analyses at the end read their tables more than once, so they load them first.
 """
 
 from __future__ import annotations
@@ -12,14 +14,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refinery.plans import insights
 from refinery.plans.gold import sort_by_date, sort_by_revenue
 from refinery.plans.refresh import load_table
 from refinery.plans.retail import read_landed_tables
+from refinery.sources.tables import table_scan
+
+
+def _new_schema() -> str:
+    return f"retail_{uuid.uuid4().hex[:12]}"
 
 
 def _load(spark: SparkSession, landing_dir: str, table: str, schema: str | None) -> DataFrame:
     landed = read_landed_tables(spark, landing_dir)
-    return load_table(spark, landed, table, None, schema or f"retail_{uuid.uuid4().hex[:12]}")
+    return load_table(spark, landed, table, None, schema or _new_schema())
 
 
 def bronze_customers(spark: SparkSession, landing_dir: str, schema: str | None = None) -> DataFrame:
@@ -80,3 +88,30 @@ def gold_product_sales(spark: SparkSession, landing_dir: str, schema: str | None
 def gold_customer_sales(spark: SparkSession, landing_dir: str, schema: str | None = None) -> DataFrame:
     """Orders, units and spend per customer, highest spend first."""
     return sort_by_revenue(_load(spark, landing_dir, "gold_customer_sales", schema), "total_spent", "customer_id")
+
+
+def customer_history(spark: SparkSession, landing_dir: str, schema: str | None = None) -> DataFrame:
+    """Every cleaned version of each customer with the time it held."""
+    return _load(spark, landing_dir, "customer_history", schema)
+
+
+def products_bought_together(spark: SparkSession, landing_dir: str, schema: str | None = None) -> DataFrame:
+    """Every pair of products that share an order, with how far above chance they do."""
+    return insights.products_bought_together(_load(spark, landing_dir, "silver_order_items", schema))
+
+
+def customer_retention(spark: SparkSession, landing_dir: str, schema: str | None = None) -> DataFrame:
+    """How many customers buy again in each month after that of their first order, and for how much."""
+    schema = schema or _new_schema()
+    items = _load(spark, landing_dir, "silver_order_items", schema)
+    return insights.customer_retention(table_scan(spark, None, schema, "silver_orders"), items)
+
+
+def daily_sales_trend(spark: SparkSession, landing_dir: str, schema: str | None = None) -> DataFrame:
+    """Daily sales without gaps, with the mean of seven days and the same weekday a year earlier."""
+    return insights.daily_sales_trend(_load(spark, landing_dir, "gold_daily_sales", schema))
+
+
+def daily_sales_forecast(spark: SparkSession, landing_dir: str, schema: str | None = None) -> DataFrame:
+    """Revenue expected in the four weeks after the last day with sales, with the errors of earlier forecasts."""
+    return insights.daily_sales_forecast(_load(spark, landing_dir, "gold_daily_sales", schema))
