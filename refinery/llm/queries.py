@@ -75,7 +75,10 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Documents packed into sequences of 2048 tokens beside their lexical neighbours."""
-    return packing.pack_documents(_table(spark, folder, "documents"), vocabulary_path(WORD_VOCABULARY, tokenizers))
+    path = vocabulary_path(WORD_VOCABULARY, tokenizers)
+    return packing.pack_documents(_table(spark, folder, "documents"), path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

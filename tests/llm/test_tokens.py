@@ -1,7 +1,6 @@
 import hashlib
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -68,7 +67,7 @@ def test_packing_covers_every_token_once_and_pads_little(spark, monkeypatch):
         at = 0
         for p in sorted(by_document[i], key=lambda p: p["start"]):
             assert (p["start"], p["doc_tokens"]) == (at, len(ids))
-            assert p["ids_crc32"] == zlib.crc32(ids[at : at + p["length"]].tobytes())
+            assert p["ids"] == ids[at : at + p["length"]].tobytes()
             at += p["length"]
         assert at == len(ids)
     short = 0
