@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.llm.samples import id_remainder, sample_rows
+from refinery.llm.samples import id_remainder, sample_rows, spread_pieces
 
 BUCKETS = 8192
 DIMENSIONS = 16
@@ -119,16 +119,16 @@ def train(texts: list[str], languages: list[str], epochs: int = 12, seed: int =
 
 
 def train_on(documents: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """A model from a sample of about ``rows`` labelled texts of up to 50,000 characters.
+    """A model from a sample of about ``rows`` labelled texts.
 
+    Of texts beyond 50,000 characters it learns from pieces spread over them.
     Rows whose id falls into the evaluation part, a quarter of all, are never
     learned from.
     """
     known = documents.filter(
         F.col("lang").isNotNull() & F.col("text").isNotNull() & (id_remainder("doc_id", 4) != 2)
-        & (F.char_length("text") <= SAMPLE_CHARS)
     )
-    sample = sample_rows(known.select("doc_id", "lang", "text"), "doc_id", rows)
+    sample = sample_rows(known.select("doc_id", "lang", spread_pieces("text", SAMPLE_CHARS).alias("text")), "doc_id", rows)
     return train([r["text"] for r in sample], [r["lang"] for r in sample])
 
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.llm.samples import id_remainder, sample_rows
+from refinery.llm.samples import id_remainder, sample_rows, spread_pieces
 
 PASSAGE = 512
 BUCKETS = 1024
@@ -114,8 +114,9 @@ def train(texts: list[str], labels: list[int], epochs: int = 12, seed: int = 11)
 
 
 def train_on(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
-    """A model from a sample of about ``rows`` labelled texts of up to 20,000 characters.
+    """A model from a sample of about ``rows`` labelled texts.
 
+    Of texts beyond 20,000 characters it learns from pieces spread over them.
     Rows whose id falls into the evaluation part, a fifth of all, are never
     learned from.
     """
@@ -124,7 +125,7 @@ def train_on(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -
     # Only the ids of the sample's labels meet the texts, so few rows are collected.
     chosen = [(r["doc_id"], r["quality"]) for r in sample_rows(marked, "doc_id", rows)]
     small = documents.sparkSession.createDataFrame(chosen, "doc_id long, quality int")
-    texts = documents.filter(F.char_length("text") <= SAMPLE_CHARS).select("doc_id", "text")
+    texts = documents.filter("text is not null").select("doc_id", spread_pieces("text", SAMPLE_CHARS).alias("text"))
     # At most twice ``rows`` ids: safe to broadcast.
     found = sorted(texts.join(F.broadcast(small), "doc_id").limit(2 * rows).collect())
     return train([r["text"] for r in found], [r["quality"] for r in found])

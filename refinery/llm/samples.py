@@ -11,6 +11,14 @@ def id_remainder(key: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")), F.lit(folds))
 
 
+def spread_pieces(text: str, chars: int, pieces: int = 20) -> Column:
+    """The text itself up to ``chars`` characters, else that much of it in pieces spread evenly from start to end."""
+    size, length = chars // pieces, F.char_length(text)
+    start = lambda i: (i * (length - size) / (pieces - 1)).cast("int") + 1
+    parts = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.col(text).substr(start(i), F.lit(size)))
+    return F.when(length <= chars, F.col(text)).otherwise(F.array_join(parts, " "))
+
+
 def sample_rows(df: DataFrame, key: str, rows: int) -> list:
     """At most about ``rows`` rows, picked by a hash of ``key`` and so the same in every run.
 

@@ -23,14 +23,19 @@ def record_slots(records: DataFrame, key: str, text: str, slots: int = SLOTS) ->
 
     ``size`` is the UTF-8 length of the text plus 1; a missing text counts as
     an empty one.  The slot hashes the key with the text's checksum, so rows
-    that repeat one key (or have none) still spread over the slots.
+    that repeat one key (or have none) still spread over the slots.  Rows that
+    repeat both are numbered within each part of the input, and the number
+    counts too.
     """
     crc = F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))
-    return records.select(
+    rows = records.select(
         F.col(key),
         (F.coalesce(F.octet_length(F.col(text)), F.lit(0)) + 1).cast("long").alias("size"),
-        crc.alias("text_crc32"),
-    ).withColumn("virtual_slot", F.pmod(F.xxhash64(key, "text_crc32"), F.lit(slots)).cast("int"))
+        crc.alias("text_crc32"), F.spark_partition_id().alias("_part"),
+    )
+    repeat = F.row_number().over(Window.partitionBy(key, "text_crc32", "_part").orderBy("size"))
+    slot = F.pmod(F.xxhash64(key, "text_crc32", "_repeat"), F.lit(slots)).cast("int")
+    return rows.withColumn("_repeat", repeat).select(key, "size", "text_crc32", slot.alias("virtual_slot"))
 
 
 def plan_slot_map(placed: DataFrame, shards: int, slots: int = SLOTS, previous: DataFrame | None = None) -> DataFrame:

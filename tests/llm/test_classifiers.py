@@ -69,3 +69,22 @@ def test_quality_finds_the_passage_that_decides(spark):
     assert kept.columns == docs.columns and 200 < kept.count() < 300
     assert quality.score_quality(docs.limit(0), marks).count() == 0
     assert quality.score_quality(docs, marks.limit(0)).count() == 402
+
+
+def test_both_learn_from_texts_that_are_all_very_long(spark, monkeypatch):
+    # Made-up texts beyond the length that is learned from whole; junk makes up a tenth of the bad ones.
+    for module in (language_id, quality):
+        monkeypatch.setattr(module, "SAMPLE_CHARS", 2000)
+    rng, rows, marks = random.Random(6), [], []
+    for i in range(400):
+        lang = sorted(WORDS)[i % 3]
+        words = rng.choices(WORDS[lang].split(), k=1000)
+        for at in range(0, 1000, 200) if i % 2 else ():
+            words[at : at + 20] = ["$$##!!"] * 20
+        rows.append((i, " ".join(words), lang, 0, None))
+        marks.append((i, 1 - i % 2))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    languages = language_id.identify_languages(docs).collect()
+    assert sum(r["lang_pred"] == rows[r["doc_id"]][2] for r in languages) >= 390
+    scores = quality.score_quality(docs, spark.createDataFrame(marks, "doc_id long, quality int")).collect()
+    assert sum(r["predicted"] == 1 - r["doc_id"] % 2 for r in scores) >= 380

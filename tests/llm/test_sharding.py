@@ -41,3 +41,12 @@ def test_rebalance_edits_the_map_and_leaves_most_slots(spark, tmp_path):
     loads = [sum(r["size"] for r in grown if r["shard"] == k) for k in range(5)]
     assert max(loads) - min(loads) <= 1000
     assert sharding.load_slot_map(spark, path, 1).count() == sharding.SLOTS
+
+
+def test_many_repeats_of_one_row_still_give_even_shards(spark):
+    rows = [(i, "y" * (i % 90), "x") for i in range(2000)] + [(5, "z" * 100, "x")] * 2000
+    loads, seen = {}, set()
+    for r in sharding.shard_documents(spark.createDataFrame(rows, SCHEMA), 8).collect():
+        loads[r["shard"]] = loads.get(r["shard"], 0) + r["size"]
+        seen.add((r["shard"], r["slot"]))
+    assert len(seen) == 4000 and max(loads.values()) - min(loads.values()) < 0.05 * sum(loads.values()) / 8
