@@ -6,7 +6,7 @@ needs to encode every distinct word once only.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -29,17 +29,19 @@ def byte_symbols() -> list[str]:
 
 
 class PieceEncoder:
-    """Encodes pieces through ``encode_new`` and remembers up to ``REMEMBERED`` of them."""
+    """Encodes pieces through ``encode_new`` and remembers up to ``remembered`` of them, some 160 bytes each."""
 
-    def __init__(self, encode_new: Callable[[list[str]], Sequence[np.ndarray]], dtype: type) -> None:
-        self.encode_new, self.dtype = encode_new, dtype
+    def __init__(
+        self, encode_new: Callable[[list[str]], Iterable[Sequence[int]]], dtype: type, remembered: int = REMEMBERED
+    ) -> None:
+        self.encode_new, self.dtype, self.remembered = encode_new, dtype, remembered
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
         """Ids of each text, given as its list of pieces."""
         wanted = set().union(*texts)
         new = list(wanted.difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
+        if len(self.known) + len(new) > self.remembered:
             self.known.clear()
             new = list(wanted)
         for word, ids in zip(new, self.encode_new(new), strict=True):
