@@ -86,7 +86,7 @@ def test_neighbours_come_by_shared_rare_tokens():
     documents = [np.array(d) for d in ([5, 6, 7, 1], [8, 9, 1], [5, 6, 2, 1], [2, 3, 1], [5, 3, 1])]
     index = packing.ShardIndex(documents)
     unused = np.array([False, True, True, True, True])
-    assert index.neighbours(documents[0], unused).tolist()[:2] == [2, 4]
+    assert index.neighbours(0, unused).tolist()[:2] == [2, 4]
     order = [p[0] for p in packing.pack(documents, window=100)]
     assert order[:3] == [0, 2, 4]
 
