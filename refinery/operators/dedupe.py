@@ -11,9 +11,10 @@ Both operators are safe when one key holds a large share of all rows:
   sends at most one row per key across the network.
 * ``mark_survivors`` must label every row, so it cannot drop rows early.  It
   first ranks rows within (key, input partition) slots, which spreads a hot
-  key over as many tasks as it has input partitions, then picks the winning
-  slot per key from the slot heads only (at most one row per key and input
-  partition) and joins that choice back on (key, slot), which is unique.
+  key over as many tasks as it has input partitions.  Then only the first row
+  of each slot meets the others of its key (at most one row per input
+  partition), while all other rows stay spread by slot.  The input is
+  evaluated once.
 """
 
 from __future__ import annotations
@@ -71,21 +72,14 @@ def mark_survivors(
     key get ``flag = false``.
     """
     orders = _orders(order_by)
-    slotted = df.withColumn("_slot", F.spark_partition_id())
     in_slot = Window.partitionBy(*keys, "_slot").orderBy(*orders)
-    ranked = slotted.withColumn("_slot_rank", F.row_number().over(in_slot))
+    ranked = df.withColumn("_slot", F.spark_partition_id()).withColumn("_slot_rank", F.row_number().over(in_slot))
 
-    heads = ranked.filter(F.col("_slot_rank") == 1)
+    # The heads of all slots share one group per key; -1 is no partition's number.
+    is_head = F.col("_slot_rank") == 1
+    meeting = ranked.withColumn("_group", F.when(is_head, F.lit(-1)).otherwise(F.col("_slot")))
+    across_slots = Window.partitionBy(*keys, "_group").orderBy(*orders, F.col("_slot").asc())
+    survives = is_head & (F.col("_rank") == 1)
     for k in keys:
-        heads = heads.filter(F.col(k).isNotNull())
-    across_slots = Window.partitionBy(*keys).orderBy(*orders, F.col("_slot").asc())
-    winners = (
-        heads.withColumn("_win_rank", F.row_number().over(across_slots))
-        .filter(F.col("_win_rank") == 1)
-        .select(*keys, "_slot", F.lit(True).alias("_won"))
-    )
-    # Winners have non-NULL keys and (key, slot) is unique among them, so this
-    # equi-join reuses the (key, slot) partitioning of ``ranked``.
-    joined = ranked.join(winners, [*keys, "_slot"], "left")
-    is_winner = F.coalesce(F.col("_won"), F.lit(False)) & (F.col("_slot_rank") == 1)
-    return joined.select(*df.columns, is_winner.alias(flag))
+        survives = survives & F.col(k).isNotNull()
+    return meeting.withColumn("_rank", F.row_number().over(across_slots)).select(*df.columns, survives.alias(flag))

@@ -61,3 +61,10 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = dedupe_by_key(df.repartition(1), ["product_id"], order)
     b = dedupe_by_key(df.repartition(9), ["product_id"], order)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_marking_reads_the_input_once(spark, data_root):
+    items = spark.read.parquet(f"{data_root}/sf0.001/raw_order_items.parquet")
+    marked = mark_survivors(items, ["order_item_id"], ["order_id", "quantity"])
+    plan = marked._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1
