@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.storage import scratch_folder
@@ -49,30 +49,37 @@ RULES = (
 LEDGER_SCHEMA = "blob string, rule string, spans array<struct<start:long,end:long>>"
 
 
-def find_spans(text: Column, rule: Rule) -> Column:
-    """``array<struct<start,end>>`` of a rule's matches in code points, end exclusive.
+def match_lengths(text: Column, rule: Rule) -> Column:
+    """``array<struct<gap,hit,keep>>``: the text as gaps and matches in turn, by their lengths in code points.
 
-    The pieces between matches and the matches themselves alternate, so running
-    lengths give the positions.
+    ``keep`` marks matches whose value is long enough.  Running totals of the
+    lengths give the positions.  Null for a text without a match.
     """
     pattern = F.lit(rule.pattern)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    values = F.regexp_extract_all(text, pattern, F.lit(rule.value_group))
-    pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), found.alias("hit"), values.alias("value"))
-    none = F.expr("cast(array() as array<struct<start:long,end:long>>)")
-
-    def step(state, piece):
-        start = state.at + F.char_length(piece["gap"])
-        end = start + F.coalesce(F.char_length(piece["hit"]), F.lit(0))
-        keep = piece["hit"].isNotNull() & (F.char_length(piece["value"]) >= rule.min_length)
-        span = F.struct(start.alias("start"), end.alias("end"))
-        return F.struct(
-            end.alias("at"), F.when(keep, F.concat(state.spans, F.array(span))).otherwise(state.spans).alias("spans")
-        )
+    pieces = F.arrays_zip(
+        F.transform(F.split(text, rule.pattern, -1), F.char_length).alias("gap"),
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.char_length).alias("hit"),
+        F.transform(
+            F.regexp_extract_all(text, pattern, F.lit(rule.value_group)), lambda v: F.char_length(v) >= rule.min_length
+        ).alias("keep"),
+    )
+    return F.when(text.rlike(rule.pattern), pieces)
+
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-    spans = F.aggregate(pieces, start, step, lambda state: state.spans)
-    return F.when(text.rlike(rule.pattern), spans).otherwise(none)
+def place_spans(scanned: DataFrame) -> DataFrame:
+    """``blob``, ``rule`` and the kept ``spans`` in code points, end exclusive, from a text's ``pieces``.
+
+    Every match is a row of its own here, so the time grows with the number of
+    matches, however many one text holds.
+    """
+    pieces = scanned.select("blob", "rule", F.posexplode_outer("pieces").alias("place", "piece"))
+    before = Window.partitionBy("blob", "rule").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    length = F.col("piece.gap").cast("long") + F.coalesce("piece.hit", F.lit(0))
+    span = F.struct((F.col("end") - F.col("piece.hit")).alias("start"), "end")
+    return (
+        pieces.withColumn("end", F.sum(length).over(before)).groupBy("blob", "rule")
+        .agg(F.array_sort(F.collect_list(F.when(F.col("piece.keep"), span))).alias("spans"))
+    )
 
 
 def address_versions(versions: DataFrame, text: str = "text") -> DataFrame:
@@ -99,15 +106,15 @@ def update_ledger(
     results = [
         F.when(
             F.col("seen").isNull() | ~F.array_contains("seen", rule.key),
-            F.struct(F.lit(rule.key).alias("rule"), find_spans(F.col("content"), rule).alias("spans")),
+            F.struct(F.lit(rule.key).alias("rule"), match_lengths(F.col("content"), rule).alias("pieces")),
         )
         for rule in rules
     ]
-    fresh = (
+    scanned = (
         todo.select("blob", F.explode(F.array(*results)).alias("result"))
-        .filter(F.col("result").isNotNull()).select("blob", "result.rule", "result.spans")
+        .filter(F.col("result").isNotNull()).select("blob", "result.*")
     )
-    fresh.write.mode("append").parquet(ledger_path)
+    place_spans(scanned).write.mode("append").parquet(ledger_path)
     return read_ledger(spark, ledger_path)
 
 
