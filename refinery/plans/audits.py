@@ -106,6 +106,14 @@ def item_fate(model: RetailModel) -> DataFrame:
     return joined.select(*RAW_COLUMNS["order_items"], fate.alias("fate"))
 
 
+def rejection_summary_by_day(model: RetailModel) -> DataFrame:
+    """Raw order lines lost per landing day and first reason."""
+    lost = item_fate(model).filter("fate != 'kept'")
+    return lost.groupBy(F.to_date("landed_at").alias("landed_date"), F.col("fate").alias("reason")).agg(
+        F.count("*").alias("n_lines")
+    )
+
+
 def product_rejection_cascade(model: RetailModel) -> DataFrame:
     """Lines quarantined for an unknown product, grouped by product and why it is missing."""
     logged = model.silver_quarantine.filter(F.col("rejection_reason") == "invalid_product_id")

@@ -230,6 +230,11 @@ def item_fate(spark: SparkSession, landing_dir: str) -> DataFrame:
     return audits.item_fate(_model(spark, landing_dir))
 
 
+def rejection_summary_by_day(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Raw order lines lost per landing day and first reason."""
+    return audits.rejection_summary_by_day(_model(spark, landing_dir))
+
+
 def order_fate(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each landed order and why it was lost, or kept."""
     return audits.order_fate(_model(spark, landing_dir))

@@ -14,11 +14,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refinery.plans import insights
-from refinery.plans.gold import sort_by_date, sort_by_revenue
+from refinery.plans import categories, insights, people, restatements
+from refinery.plans.gold import monthly_sales, sort_by_date, sort_by_revenue
 from refinery.plans.refresh import load_table
 from refinery.plans.retail import read_landed_tables
-from refinery.sources.tables import table_scan
+from refinery.sources.tables import namespace_location, table_scan
 
 
 def _new_schema() -> str:
@@ -115,3 +115,31 @@ def daily_sales_trend(spark: SparkSession, landing_dir: str, schema: str | None
 def daily_sales_forecast(spark: SparkSession, landing_dir: str, schema: str | None = None) -> DataFrame:
     """Revenue expected in the four weeks after the last day with sales, with the errors of earlier forecasts."""
     return insights.daily_sales_forecast(_load(spark, landing_dir, "gold_daily_sales", schema))
+
+
+def customer_identities(spark: SparkSession, landing_dir: str, schema: str | None = None) -> DataFrame:
+    """Every customer id with the person it belongs to, found through shared emails and phones."""
+    schema = schema or _new_schema()
+    customers = _load(spark, landing_dir, "bronze_customers", schema)
+    return people.customer_identities(customers, f"{namespace_location(spark, None, schema)}/identity_steps")
+
+
+def customer_value_scores(spark: SparkSession, landing_dir: str, schema: str | None = None) -> DataFrame:
+    """How recently, how often and for how much each customer bought, from 1 to 5."""
+    return people.customer_value_scores(_load(spark, landing_dir, "gold_customer_sales", schema))
+
+
+def missing_category_suggestions(spark: SparkSession, landing_dir: str, schema: str | None = None) -> DataFrame:
+    """A category for each product that cleaning drops only because it has none."""
+    schema = schema or _new_schema()
+    products = _load(spark, landing_dir, "silver_products", schema)
+    return categories.missing_category_suggestions(table_scan(spark, None, schema, "bronze_products"), products)
+
+
+def monthly_close_restatements(spark: SparkSession, landing_dir: str, schema: str | None = None) -> DataFrame:
+    """Orders and revenue of each month as known when it closed, and now."""
+    schema = schema or _new_schema()
+    items = _load(spark, landing_dir, "silver_order_items", schema)
+    bronze = [table_scan(spark, None, schema, f"bronze_{entity}") for entity in ("customers", "products", "orders", "order_items")]
+    now = monthly_sales(table_scan(spark, None, schema, "silver_orders"), items)
+    return restatements.monthly_close_restatements(restatements.sales_at_close(*bronze), now)
