@@ -39,3 +39,8 @@ def parse_date(c: Column | str, layouts: Iterable[tuple[str, str]]) -> Column:
     ]
     parsed = F.coalesce(*attempts) if len(attempts) > 1 else attempts[0]
     return F.when(~c.rlike(_NO_YEAR_ZERO), parsed)
+
+
+def utc_day(instant: Column | str) -> Column:
+    """The calendar day of an instant in UTC, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(instant, F.current_timezone()))

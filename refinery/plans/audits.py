@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refinery.functions.dates import utc_day
 from refinery.functions.numbers import money
 from refinery.operators.dedupe import mark_survivors
 from refinery.operators.profiling import column_profile, duplicate_versions, value_audit
@@ -109,7 +110,7 @@ def item_fate(model: RetailModel) -> DataFrame:
 def rejection_summary_by_day(model: RetailModel) -> DataFrame:
     """Raw order lines lost per landing day and first reason."""
     lost = item_fate(model).filter("fate != 'kept'")
-    return lost.groupBy(F.to_date("landed_at").alias("landed_date"), F.col("fate").alias("reason")).agg(
+    return lost.groupBy(utc_day("landed_at").alias("landed_date"), F.col("fate").alias("reason")).agg(
         F.count("*").alias("n_lines")
     )
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from refinery.functions.dates import utc_day
 from refinery.functions.numbers import line_amount, money
 from refinery.operators.aggregates import order_line_totals, sales_measures
 from refinery.operators.quality import audit_stamp
@@ -195,9 +196,7 @@ def inactive_customers(customers: DataFrame, orders: DataFrame, items: DataFrame
 def landing_delay_profile(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Lines per whole-day delay between order date and the line's landing date (UTC)."""
     dated = orders.filter(F.col("order_date").isNotNull()).select("order_id", "order_date")
-    # landed_at is an instant; its calendar day is taken in UTC whatever the session zone.
-    landed_day = F.to_date(F.to_utc_timestamp(F.col("landed_at"), F.current_timezone()))
-    lines = items.select("order_id", "quantity", "unit_price", landed_day.alias("landed_day"))
+    lines = items.select("order_id", "quantity", "unit_price", utc_day("landed_at").alias("landed_day"))
     joined = lines.join(dated, "order_id", "inner").withColumn(
         "delay_days", F.datediff("landed_day", "order_date").cast("int")
     )

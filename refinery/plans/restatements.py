@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from refinery.functions.dates import utc_day
 from refinery.operators.aggregates import order_line_totals, sales_measures
 from refinery.operators.dedupe import ascending_nulls_last, dedupe_by_key
 from refinery.plans import cleaning as C
@@ -18,7 +19,7 @@ def survivors_by_month(rows: DataFrame, key: str, order_by: list[Column]) -> Dat
     comes first in the survivor order; ``to_month`` is the last month that the
     earlier one held, NULL for today's survivor.
     """
-    landed = rows.withColumn("from_month", F.trunc("landed_at", "month"))
+    landed = rows.withColumn("from_month", F.trunc(utc_day("landed_at"), "month"))
     # At most one row for each month is left, so a key sent very often doesn't gather in one task.
     monthly = dedupe_by_key(landed, [key, "from_month"], order_by)
     own = Window.partitionBy(key)
@@ -47,7 +48,7 @@ def sales_at_close(customers: DataFrame, products: DataFrame, orders: DataFrame,
         .withColumn("order_month", F.trunc(C.clean_order_date("order_date"), "month")).filter(_held())
         .select("order_id", "customer_id", "order_month")
     )
-    known = customers.groupBy("customer_id").agg(F.trunc(F.min("landed_at"), "month").alias("known_from"))
+    known = customers.groupBy("customer_id").agg(F.trunc(utc_day(F.min("landed_at")), "month").alias("known_from"))
     placed = dated.join(known, "customer_id").filter("known_from <= order_month").select("order_id", "order_month")
 
     lines = survivors_by_month(items, "order_item_id", silver.order_item_survivor_order()).select(

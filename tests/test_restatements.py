@@ -28,7 +28,10 @@ def _landed(spark, **rows):
     return {e: spark.createDataFrame(rows[e], text_schema(fields)) for e, (_, fields, _) in ENTITIES.items()}
 
 
-def test_late_copies_lines_and_parents_restate_a_month(spark):
+@pytest.mark.parametrize("time_zone", ["UTC", "America/Lima"])
+def test_late_copies_lines_and_parents_restate_a_month(spark, time_zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", time_zone)
     jan, feb, mar = (dt.datetime(2024, m, 10, tzinfo=UTC) for m in (1, 2, 3))
     first_of_february = dt.datetime(2024, 2, 1, tzinfo=UTC)
     landed = _landed(
@@ -47,7 +50,9 @@ def test_late_copies_lines_and_parents_restate_a_month(spark):
     )
     # In January only O1 with its first line counts: O2's customer, P2 and O4 came later.
     # O3 moves from February to January before February closes, so neither month has it.
-    assert _at_close(landed) == {dt.date(2024, 1, 1): (1, 2, 10.0)}
+    got = _at_close(landed)
+    spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {dt.date(2024, 1, 1): (1, 2, 10.0)}
 
 
 def test_every_month_equals_a_rebuild_at_its_close(spark, data_root):
