@@ -20,26 +20,46 @@ PERSONAL_COLUMNS = ["customer_name", "email", "phone"]
 TABLES_WITH_PERSONAL_DATA = ["bronze_customers", "silver_customers", "gold_customer_sales"]
 
 
+def row_digest(df: DataFrame) -> Column:
+    """128 bits of SHA-256 over all columns of a row; NULL, empty text and shifted column borders all differ."""
+    def text(name: str, kind: str) -> Column:
+        value = F.unix_micros(name) if kind == "timestamp" else F.col(name)
+        return F.coalesce(F.concat(F.length(value.cast("string")), F.lit(":"), value.cast("string")), F.lit("-"))
+
+    return F.unhex(F.substring(F.sha2(F.concat(*[text(*column) for column in df.dtypes]), 256), 1, 32))
+
+
 def table_diff(old: DataFrame, new: DataFrame, key: str | None) -> DataFrame:
     """One row: how many rows were added, removed, changed and left the same.
 
     With a ``key``, which must be unique, rows are matched by it.  Without one,
     equal rows are matched one to one, so of three copies against two one was
     added.  A column that only one side has counts as NULL on the other.
+
+    Rows without a key are counted by their digests, which are much smaller to
+    keep and send than the rows; that two different rows share one is as good
+    as impossible (1 in 10^18 for ten billion rows).
     """
-    sides = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)), allowMissingColumns=True)
-    columns = [c for c in sides.columns if c != "_new"]
-    n_old, n_new = F.count_if(~F.col("_new")).alias("n_old"), F.count_if("_new").alias("n_new")
     if key:
-        row = F.struct(*columns)
-        grouped = sides.groupBy(key).agg(n_old, n_new, F.min(row).eqNullSafe(F.max(row)).alias("equal"))
-    else:
-        grouped = sides.groupBy(*columns).agg(n_old, n_new).withColumn("equal", F.lit(True))
+        names = [c for c in dict.fromkeys([*old.columns, *new.columns]) if c != key]
+        before, after = (
+            df.select(F.col(key).alias(f"{side}_key"), F.struct(*[
+                (F.col(c) if c in df.columns else F.lit(None)).alias(c) for c in names]).alias(side))
+            for side, df in (("old", old), ("new", new))
+        )
+        pairs = before.join(after, F.col("old_key").eqNullSafe(F.col("new_key")), "full_outer")
+        in_old, in_new = F.col("old").isNotNull(), F.col("new").isNotNull()
+        equal = reduce(Column.__and__, [F.col(f"old.`{c}`").eqNullSafe(F.col(f"new.`{c}`")) for c in names], F.lit(True))
+        counts = {
+            "n_added": F.count_if(~in_old), "n_removed": F.count_if(~in_new),
+            "n_changed": F.count_if(in_old & in_new & ~equal), "n_same": F.count_if(in_old & in_new & equal),
+        }
+        return pairs.agg(*[value.alias(name) for name, value in counts.items()])
+    sides = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)), allowMissingColumns=True)
+    grouped = sides.groupBy(row_digest(sides.drop("_new")).alias("row")).agg(
+        F.count_if(~F.col("_new")).alias("n_old"), F.count_if("_new").alias("n_new"))
     both = F.least("n_old", "n_new")
-    counts = {
-        "n_added": F.col("n_new") - both, "n_removed": F.col("n_old") - both,
-        "n_changed": F.when(F.col("equal"), 0).otherwise(both), "n_same": F.when(F.col("equal"), both).otherwise(0),
-    }
+    counts = {"n_added": F.col("n_new") - both, "n_removed": F.col("n_old") - both, "n_changed": F.lit(0), "n_same": both}
     return grouped.agg(*[F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(name) for name, value in counts.items()])
 
 
