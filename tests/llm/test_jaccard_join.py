@@ -88,3 +88,12 @@ def test_windows_of_long_texts_lose_no_shingle(monkeypatch):
     whole = jaccard_join.shingles(text)
     monkeypatch.setattr(jaccard_join, "WORDS_AT_ONCE", 7)
     assert len(whole) == 496 and (jaccard_join.shingles(text) == whole).all()
+
+
+def test_only_texts_with_a_possible_partner_are_moved(spark):
+    documents = spark.range(2000).selectExpr("nullif(id, 7) doc_id", "if(id = 9, null, concat('text ', id)) text")
+    rows = documents.selectExpr("struct(xxhash64(text) text_hash, doc_id) row", "text")
+    wanted = rows.filter("row.doc_id is null or row.doc_id in (9, 500, 1999)").select("row")
+    likely = jaccard_join.likely_texts(documents, wanted)
+    assert likely.count() < 20
+    assert sorted(str(r.text) for r in likely.join(wanted, "row").collect()) == ["None", "text 1999", "text 500", "text 7"]
